@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import diagnoses, features, flowsheet, visits
+from cohortkit.plans import audits, diagnoses, features, flowsheet, visits
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.tables import Tables
@@ -244,3 +244,17 @@ def patient_measure_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.latest_measure_per_patient(flowsheet_extract(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def table_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.table_load_audit(_tables(spark, data_dir))
+
+
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.dangling_references(_tables(spark, data_dir))
+
+
+def invalid_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.invalid_date_keys(_tables(spark, data_dir))

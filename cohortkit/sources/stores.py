@@ -3,12 +3,16 @@
 Stored tables and streaming checkpoints live under a shared folder that every
 executor can reach. It is taken from the session: `spark.cohortkit.storeDir`
 when set, else a `cohortkit` folder under the cluster's checkpoint folder
-(`spark.checkpoint.dir` or the context's checkpoint directory). A job never
-invents a machine-local folder.
+(`spark.checkpoint.dir` or the context's checkpoint directory). Only a
+single-machine session (`local` master), where every folder is shared by
+construction, falls back to a fresh folder of its own; on a cluster a missing
+setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.cohortkit.storeDir"
@@ -31,6 +35,10 @@ def store_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     base = checkpoint_dir(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="cohortkit-")
+        spark.conf.set(STORE_CONF, base)
+        return base
     if not base:
         raise RuntimeError(
             f"no shared folder configured: set {STORE_CONF} or spark.checkpoint.dir to a path "
