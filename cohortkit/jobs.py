@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans import audits, diagnoses, features, flowsheet, visits
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
+from cohortkit.sources.stores import run_location
 from cohortkit.sources.tables import Tables
+from cohortkit.streaming import cohort as cohort_stream
+from cohortkit.streaming import flowsheet as flowsheet_stream
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -258,3 +261,36 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invalid_date_keys(_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job drives its streaming query over what has arrived (the
+# availableNow trigger) into a stored table under the session's store folder,
+# then returns that table. Calling it again resumes from the checkpoint.
+
+def qualified_cohort_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_stream.run_qualified_cohort(spark, data_dir, run_location(spark, "qualified_cohort_stream", data_dir))
+
+
+def frailty_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_stream.run_frailty_score(spark, data_dir, run_location(spark, "frailty_score_stream", data_dir))
+
+
+def source_provenance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flowsheet_stream.run_source_provenance(
+        spark, data_dir, run_location(spark, "source_provenance_stream", data_dir))
+
+
+def flowsheet_extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flowsheet_stream.run_flowsheet_extract(
+        spark, data_dir, run_location(spark, "flowsheet_extract_stream", data_dir))
+
+
+def daily_measure_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flowsheet_stream.run_daily_measure_counts(
+        spark, data_dir, run_location(spark, "daily_measure_counts_stream", data_dir))
+
+
+def latest_measure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flowsheet_stream.run_latest_measure(spark, data_dir, run_location(spark, "latest_measure_stream", data_dir))

@@ -41,10 +41,23 @@ def diagnosis_events(tables: Tables, settings: CohortSettings = DEFAULT_COHORT)
     Codes compare exactly (no trimming or case folding). Bag semantics: a
     repeated bridge row or several matching diagnoses repeat the account.
     """
+    return coded_accounts(tables["billing_account_fact"], study_combos(tables, settings), settings)
+
+
+def study_combos(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """(DiagnosisComboKey, Code) for every bridge row whose diagnosis has a study code.
+
+    The few terminology rows of the study codes are broadcast (size checked)
+    into the bridge scan, so the bridge is read once without a shuffle.
+    """
+    terms = broadcast_if_small(code_terms(tables, settings.code_system, settings.codes))
+    return tables["diagnosis_bridge"].join(terms, "DiagnosisKey").select("DiagnosisComboKey", "Code")
+
+
+def coded_accounts(accounts: DataFrame, combos: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Accounts (a table or a stream) in the coding window joined to the study combinations."""
     s = settings
-    terms = broadcast_if_small(code_terms(tables, s.code_system, s.codes))
-    combos = tables["diagnosis_bridge"].join(terms, "DiagnosisKey").select("DiagnosisComboKey", "Code")
-    accounts = tables["billing_account_fact"].where(
+    accounts = accounts.where(
         F.col("CodingDateKey").between(s.window_start, s.window_end) & F.col("DiagnosisComboKey").isNotNull()
     )
     return accounts.join(combos, "DiagnosisComboKey").select(

@@ -265,11 +265,22 @@ def sliced_inputs(tables: Tables, settings: FlowsheetSettings) -> tuple[DataFram
 def extract_lines(lines: DataFrame, headers: DataFrame, links: DataFrame,
                   settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
     """Flowsheet rows from already sliced (or streamed) lines, headers and links."""
-    sources = source_provenance(links, settings.link_data_types).where(F.col("SOURCEID").isNotNull())
-    wide = (
-        lines.join(live_headers(headers, settings), "DOCUMENT_ID")
-        .join(sources, F.col("VTL_REF_ID") == F.col("LOG_LNK_DDUP_REFIDS"))
-    )
+    return extract_with(lines, live_headers(headers, settings), resolved_sources(links, settings), settings)
+
+
+def resolved_sources(links: DataFrame, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Readings with a known source: source_provenance without the NULL outcome."""
+    return source_provenance(links, settings.link_data_types).where(F.col("SOURCEID").isNotNull())
+
+
+def extract_with(lines: DataFrame, live: DataFrame, sources: DataFrame,
+                 settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Flowsheet rows from lines (a table or a stream), live headers and resolved sources.
+
+    The wide lines are joined before they are unpivoted, so each join moves
+    one row per line rather than one per measure.
+    """
+    wide = lines.join(live, "DOCUMENT_ID").join(sources, F.col("VTL_REF_ID") == F.col("LOG_LNK_DDUP_REFIDS"))
     measured = normalize_vitals(wide, keep=["PAT_ID", "SOURCEID", "SOURCEIDTYPE"])
     return flowsheet_rows(measured, settings)
 

@@ -11,6 +11,7 @@ setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small intermediate results that several later joins read (the
     cohort), so they are computed once, their size is known, and a lost
-    executor does not force recomputing them. Without a checkpoint folder the
-    plan is returned unchanged and Spark recomputes it where needed.
+    executor does not force recomputing them. On a cluster without a checkpoint folder
+    the plan is returned unchanged and Spark recomputes it where needed.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            return df
+        folder = f"{store_root(spark)}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def run_location(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of one job's stored output and stream checkpoints for one source folder.
+
+    Separate source folders get separate locations, so a stream checkpoint is
+    never resumed against different input.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return store_path(spark, f"{job}/{digest}")

@@ -37,13 +37,43 @@ def check_schema(name: str, found: StructType, declared: StructType | None = Non
         )
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of its Parquet files, with its declared schema.
+
+    A table stored as a folder of part files is streamed file by file as
+    files arrive in it; a table stored as one file is streamed from its parent
+    folder with a file-name filter, so it arrives as one batch. Progress is
+    tracked by the streaming query's checkpoint, so a restarted query reads
+    each file exactly once.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(table_schema(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one table from `root` with its declared schema.
 
     With `verify`, the Parquet footer schema is compared first (a metadata read,
     no data scan) and a mismatch fails the run.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
+    path = table_path(root, name)
     declared = table_schema(name)
     if verify:
         check_schema(name, spark.read.parquet(path).schema, declared)
