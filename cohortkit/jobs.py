@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audits, diagnoses, features, flowsheet, visits
+from cohortkit.plans import audits, diagnoses, features, flowsheet, stored_tables, visits
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import run_location
@@ -249,6 +249,27 @@ def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.latest_measure_per_patient(flowsheet_extract(spark, data_dir))
 
 
+# ---------------------------------------------------------------- stored tables
+
+def cohort_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge this run's cohort feature rows into the stored table on PatientKey; return the table."""
+    location = run_location(spark, "cohort_features_upsert", data_dir)
+    return stored_tables.upsert_by_key(spark, f"{location}/table", cohort_features(spark, data_dir), ["PatientKey"])
+
+
+def flowsheet_merge_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored flowsheet rows of every changed document; return the table."""
+    location = run_location(spark, "flowsheet_merge_by_document", data_dir)
+    return stored_tables.replace_by_group(spark, f"{location}/table", flowsheet_extract(spark, data_dir),
+                                          ["NUMERICBASEID"])
+
+
+def flowsheet_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all documents slice by slice, resuming after finished slices; return the output."""
+    location = run_location(spark, "flowsheet_backfill", data_dir)
+    return stored_tables.backfill_by_slices(spark, _tables(spark, data_dir), location)
+
+
 # ---------------------------------------------------------------- data quality
 
 def table_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

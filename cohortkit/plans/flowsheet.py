@@ -175,16 +175,17 @@ def vitals_links(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_types)
 
 
 def source_provenance(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_types,
-                      lower: int | None = None, upper: int | None = None) -> DataFrame:
+                      lower: int | None = None, upper: int | None = None, by=()) -> DataFrame:
     """One source id and source id type per reading, from its links (optionally one slice's links).
 
     First rule that holds: every link from source type 400 -> '1|3', 1; every
     source type unknown -> NULL, NULL; several organisations -> '1|2|multiple', 0;
     one organisation -> '1|2|<org>', 0; none -> '1|2', 1. Organisations count
-    from every link of the reading, whatever its source type.
+    from every link of the reading, whatever its source type. Columns named in
+    `by` (such as a slice number) are grouped on too and kept.
     """
     rows = key_range_scan(vitals_links(links, data_types), "DOCUMENT_ID", lower, upper)
-    grouped = rows.groupBy("LOG_LNK_DDUP_REFIDS").agg(
+    grouped = rows.groupBy(*by, "LOG_LNK_DDUP_REFIDS").agg(
         all_match(F.col("LOG_LNK_SRC_TYPE_C") == 400).alias("all400"),
         F.count("LOG_LNK_SRC_TYPE_C").alias("typed"),
         F.min("LOG_LNK_SRC_ORG_ID").alias("org_min"),
@@ -205,7 +206,7 @@ def source_provenance(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_t
         .when(org_max.isNotNull(), F.lit(0))
         .otherwise(F.lit(1))
     )
-    return grouped.select("LOG_LNK_DDUP_REFIDS", source_id.alias("SOURCEID"), source_type.alias("SOURCEIDTYPE"))
+    return grouped.select(*by, "LOG_LNK_DDUP_REFIDS", source_id.alias("SOURCEID"), source_type.alias("SOURCEIDTYPE"))
 
 
 def readings_spanning_documents(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_types) -> DataFrame:
@@ -231,7 +232,8 @@ def _row_id(type_col: Column) -> Column:
     return expr
 
 
-def flowsheet_rows(measured: DataFrame, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+def flowsheet_rows(measured: DataFrame, settings: FlowsheetSettings = DEFAULT_FLOWSHEET,
+                   keep: list[str] | None = None) -> DataFrame:
     """Final flowsheet columns from normalized rows carrying PAT_ID, SOURCEID and SOURCEIDTYPE."""
     t = F.col("TYPEABBREVIATION")
     return measured.select(
@@ -249,6 +251,7 @@ def flowsheet_rows(measured: DataFrame, settings: FlowsheetSettings = DEFAULT_FL
         "VALUE",
         F.when(t != "BP", F.col("VALUE").cast("decimal(18,2)")).alias("NUMERICVALUE"),
         F.when(F.col("VALUE") == INCOMPLETE_BP, F.lit("Incomplete")).otherwise(F.lit("")).alias("COMMENT"),
+        *(keep or []),
     )
 
 
@@ -268,21 +271,23 @@ def extract_lines(lines: DataFrame, headers: DataFrame, links: DataFrame,
     return extract_with(lines, live_headers(headers, settings), resolved_sources(links, settings), settings)
 
 
-def resolved_sources(links: DataFrame, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+def resolved_sources(links: DataFrame, settings: FlowsheetSettings = DEFAULT_FLOWSHEET, by=()) -> DataFrame:
     """Readings with a known source: source_provenance without the NULL outcome."""
-    return source_provenance(links, settings.link_data_types).where(F.col("SOURCEID").isNotNull())
+    return source_provenance(links, settings.link_data_types, by=by).where(F.col("SOURCEID").isNotNull())
 
 
 def extract_with(lines: DataFrame, live: DataFrame, sources: DataFrame,
-                 settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+                 settings: FlowsheetSettings = DEFAULT_FLOWSHEET, by=()) -> DataFrame:
     """Flowsheet rows from lines (a table or a stream), live headers and resolved sources.
 
     The wide lines are joined before they are unpivoted, so each join moves
-    one row per line rather than one per measure.
+    one row per line rather than one per measure. Columns named in `by` are
+    join keys of the sources too and are kept in the output.
     """
-    wide = lines.join(live, "DOCUMENT_ID").join(sources, F.col("VTL_REF_ID") == F.col("LOG_LNK_DDUP_REFIDS"))
-    measured = normalize_vitals(wide, keep=["PAT_ID", "SOURCEID", "SOURCEIDTYPE"])
-    return flowsheet_rows(measured, settings)
+    sources = sources.withColumnRenamed("LOG_LNK_DDUP_REFIDS", "VTL_REF_ID")
+    wide = lines.join(live, "DOCUMENT_ID").join(sources, [*by, "VTL_REF_ID"])
+    measured = normalize_vitals(wide, keep=["PAT_ID", "SOURCEID", "SOURCEIDTYPE", *by])
+    return flowsheet_rows(measured, settings, keep=list(by))
 
 
 def flowsheet_extract(tables: Tables, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
