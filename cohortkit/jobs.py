@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audits, diagnoses, features, flowsheet, stored_tables, visits
+from cohortkit.plans import audits, diagnoses, document_links, features, flowsheet, stored_tables, visits
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import run_location
@@ -221,6 +221,11 @@ def flowsheet_extract_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.flowsheet_extract(t, DEFAULT_FLOWSHEET.with_(lower=lower, upper=upper))
 
 
+def document_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return document_links.document_link_components(t["docs_rcvd_vtls"], t["docs_rcvd_dedup_lnk"])
+
+
 def dropped_vitals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.dropped_vitals_lines(_tables(spark, data_dir))
 
@@ -245,6 +250,11 @@ def patient_measure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.patient_measure_history(flowsheet_extract(spark, data_dir))
 
 
+def daily_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized vital rows per day taken and measure, over the whole lines table."""
+    return flowsheet_stream.daily_measure_counts(_tables(spark, data_dir)["docs_rcvd_vtls"])
+
+
 def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.latest_measure_per_patient(flowsheet_extract(spark, data_dir))
 
