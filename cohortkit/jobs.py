@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audits, diagnoses, document_links, features, flowsheet, stored_tables, visits
+from cohortkit.plans import (
+    audits,
+    diagnoses,
+    document_links,
+    features,
+    flowsheet,
+    models,
+    sketches,
+    stored_tables,
+    visits,
+)
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import run_location
@@ -259,6 +269,35 @@ def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.latest_measure_per_patient(flowsheet_extract(spark, data_dir))
 
 
+# ---------------------------------------------------------------- approximate reports
+
+def approx_distinct_patients_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_patients_per_measure(flowsheet_extract(spark, data_dir))
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_measure_quantiles(flowsheet_extract(spark, data_dir))
+
+
+def approx_top_source_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_source_organisations(_tables(spark, data_dir)["docs_rcvd_dedup_lnk"])
+
+
+# ---------------------------------------------------------------- models
+
+def frailty_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.frailty_score_model(_tables(spark, data_dir))
+
+
+def followup_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.followup_visit_model(cohort_features(spark, data_dir), cohort_visits(spark, data_dir))
+
+
+def unit_slip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return models.unit_slip_model(t["docs_rcvd_vtls"], t["docs_rcvd"])
+
+
 # ---------------------------------------------------------------- stored tables
 
 def cohort_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
