@@ -27,7 +27,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -83,27 +83,30 @@ def patient_features(tables: Tables, settings: CohortSettings = DEFAULT_COHORT)
 
 
 def _feature_pipeline(df: DataFrame) -> tuple[DataFrame, list]:
-    """Numeric columns with missing indicators and yes/no flags as numbers, plus the encoding stages."""
+    """Numeric columns (0 when missing) with missing indicators, yes/no flags as numbers, and the encoding stages.
+
+    A missing value is coded as 0 plus an indicator column, so the models
+    learn their own offset for it and a column that is missing everywhere
+    still works.
+    """
     numeric = [c for c in NUMERIC_FEATURES if c in df.columns]
     flags = [c for c in FLAG_FEATURES if c in df.columns]
     cats = [c for c in CATEGORICAL_FEATURES if c in df.columns]
     prepared = df.select(
         "*",
-        *[F.col(c).cast("double").alias(f"_num_{c}") for c in numeric],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_num_{c}") for c in numeric],
         *[F.col(c).isNull().cast("double").alias(f"_missing_{c}") for c in numeric],
         *[(F.col(c) == "Y").cast("double").alias(f"_yes_{c}") for c in flags],
         *[F.col(c).isNull().cast("double").alias(f"_unknown_{c}") for c in flags],
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(f"_cat_{c}") for c in cats],
     ).fillna(0.0, subset=[f"_yes_{c}" for c in flags])
-    imputer = Imputer(strategy="median", inputCols=[f"_num_{c}" for c in numeric],
-                      outputCols=[f"_imp_{c}" for c in numeric])
     indexers = [StringIndexer(inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"_idx_{c}" for c in cats], outputCols=[f"_vec_{c}" for c in cats],
                             handleInvalid="keep")
-    inputs = ([f"_imp_{c}" for c in numeric] + [f"_missing_{c}" for c in numeric]
+    inputs = ([f"_num_{c}" for c in numeric] + [f"_missing_{c}" for c in numeric]
               + [f"_yes_{c}" for c in flags] + [f"_unknown_{c}" for c in flags] + [f"_vec_{c}" for c in cats])
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    stages = [imputer, *indexers]
+    stages = [*indexers]
     if cats:
         stages.append(encoder)
     stages.append(assembler)
