@@ -15,8 +15,10 @@ rounds. Each round is two grouped minimums and two joins on the node key.
 A node with a huge number of neighbours is only ever aggregated (partial
 aggregation before the shuffle) or joined to a one-row-per-node side, where
 adaptive execution splits its skewed partition; no neighbour list is ever
-gathered. The edge set is checkpointed after every round, so the lineage
-stays one round long and a lost executor recomputes at most one round.
+gathered. The edge set is checkpointed after each step, since the next step
+reads it twice (an aggregate and a join); the lineage stays one step long and
+a lost executor recomputes at most one step. The convergence test is one
+aggregate over the checkpointed edges.
 """
 
 from __future__ import annotations
@@ -53,10 +55,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a centre and a leaf and every leaf has one centre."""
-    two_centres = edges.groupBy(HI).count().where(F.col("count") > 1)
-    centre_is_leaf = edges.select(F.col(LO).alias("n")).join(edges.select(F.col(HI).alias("n")), "n", "left_semi")
-    return two_centres.isEmpty() and centre_is_leaf.isEmpty()
+    """True when no node is both a centre and a leaf and every leaf has one centre (one aggregate job)."""
+    ends = edges.select(F.col(LO).alias("n"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col(HI).alias("n"), F.lit(0).alias("centre"), F.lit(1).alias("leaf")))
+    per_node = ends.groupBy("n").agg(F.max("centre").alias("centre"), F.sum("leaf").alias("leaf"))
+    return per_node.where(((F.col("centre") == 1) & (F.col("leaf") > 0)) | (F.col("leaf") > 1)).isEmpty()
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame, a: str, b: str,
@@ -67,7 +70,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, a: str,
     input; reaching it raises instead of returning a partial answer.
     """
     current = materialize(_normalized(edges, a, b))
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         current = materialize(_small_star(materialize(_large_star(current))))
         if _is_star_forest(current):
             break

@@ -25,27 +25,28 @@ from cohortkit.settings import DEFAULT_FLOWSHEET, FlowsheetSettings
 READING = "LOG_LNK_DDUP_REFIDS"
 
 
-def reading_documents(lines: DataFrame, links: DataFrame,
-                      settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
-    """Distinct (reading id, document) pairs of readings named by at least one vitals link.
-
-    A line's document counts for a reading only when some link names the
-    reading; reading ids are compared as exact text.
-    """
-    linked = vitals_links(links, settings.link_data_types).select(READING, "DOCUMENT_ID")
-    named = linked.select(READING).distinct()
-    line_docs = (lines.where(F.col("VTL_REF_ID").isNotNull())
-                 .select(F.col("VTL_REF_ID").alias(READING), "DOCUMENT_ID")
-                 .join(named, READING, "left_semi"))
-    return linked.unionByName(line_docs).distinct()
+def reading_references(lines: DataFrame, links: DataFrame,
+                       settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """(reading id, document, named by a link) for every vitals link and every line with a reading id."""
+    linked = vitals_links(links, settings.link_data_types).select(
+        READING, "DOCUMENT_ID", F.lit(True).alias("ByLink"))
+    lined = lines.where(F.col("VTL_REF_ID").isNotNull()).select(
+        F.col("VTL_REF_ID").alias(READING), "DOCUMENT_ID", F.lit(False).alias("ByLink"))
+    return linked.unionByName(lined)
 
 
 def document_link_components(lines: DataFrame, links: DataFrame,
                              settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
-    """One row per document of the lines or the vitals links: DOCUMENT_ID and the least document id of its group."""
-    members = reading_documents(lines, links, settings)
-    hubs = members.groupBy(READING).agg(F.min("DOCUMENT_ID").alias("Hub"))
-    edges = members.join(hubs, READING).select("Hub", "DOCUMENT_ID")
+    """One row per document of the lines or the vitals links: DOCUMENT_ID and the least document id of its group.
+
+    Per reading one hash aggregate finds the least document and whether any
+    link names it (a line's document only counts for a named reading); one
+    join on the reading id then ties every document of the reading to it.
+    Reading ids are compared as exact text.
+    """
+    refs = reading_references(lines, links, settings)
+    hubs = refs.groupBy(READING).agg(F.min("DOCUMENT_ID").alias("Hub"), F.bool_or("ByLink").alias("Named"))
+    edges = refs.join(hubs.where(F.col("Named")), READING).select("Hub", "DOCUMENT_ID")
     nodes = lines.select("DOCUMENT_ID").unionByName(
         vitals_links(links, settings.link_data_types).select("DOCUMENT_ID"))
     return connected_components(nodes, "DOCUMENT_ID", edges, "Hub", "DOCUMENT_ID")
