@@ -238,7 +238,8 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
     summary = materialize(summary)
     small = summary.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     patients = tables["patient_dim"].where(F.col("AgeInYears").isNotNull())
-    base = summary.join(patients, "PatientKey")
+    # The patient table grows with the data; the cohort side is the one whose size was checked.
+    base = patients.join(F.broadcast(summary) if small else summary, "PatientKey")
 
     vitals = latest_vitals(_restrict(tables["encounter_fact"], summary, "PatientKey", small), s.cutoff)
     deprivation = area_deprivation(_restrict(tables["patient_dim"], summary, "PatientKey", small),
