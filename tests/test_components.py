@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
 
 from cohortkit.operators.components import connected_components
 from cohortkit.plans.document_links import document_link_components
@@ -67,14 +68,16 @@ def test_document_groups_follow_shared_readings(spark):
     assert got == {10: 10, 20: 10, 30: 10, 40: 40, 50: 50, 70: 50, 60: 60, 80: 80, 95: 95}
 
 
-def test_document_groups_on_generated_tables(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_document_groups_on_generated_tables(spark, request, folder):
+    root = request.getfixturevalue(folder)
     con = duckdb.connect()
     lines = con.execute(
-        f"SELECT DOCUMENT_ID, VTL_REF_ID FROM read_parquet('{os.path.join(sf0001, 'docs_rcvd_vtls.parquet')}')"
+        f"SELECT DOCUMENT_ID, VTL_REF_ID FROM read_parquet('{os.path.join(root, 'docs_rcvd_vtls.parquet')}')"
     ).fetchall()
     links = con.execute(
         "SELECT DOCUMENT_ID, LOG_LNK_DDUP_REFIDS FROM "
-        f"read_parquet('{os.path.join(sf0001, 'docs_rcvd_dedup_lnk.parquet')}') "
+        f"read_parquet('{os.path.join(root, 'docs_rcvd_dedup_lnk.parquet')}') "
         "WHERE LOG_LNK_DDUP_REFIDS IS NOT NULL AND LOG_LNK_DATA_TYPE_C = 7"
     ).fetchall()
     docs_of = {}
@@ -87,6 +90,6 @@ def test_document_groups_on_generated_tables(spark, sf0001):
     want = union_find([d for d, _ in lines] + [d for d, _ in links], edges)
 
     from cohortkit import jobs
-    got = jobs.document_link_components(spark, sf0001).collect()
+    got = jobs.document_link_components(spark, root).collect()
     assert len(got) == len(want)
     assert {r["DOCUMENT_ID"]: r["ComponentId"] for r in got} == want

@@ -16,9 +16,9 @@ from cohortkit.plans.sketches import (
 )
 
 
-@pytest.fixture(scope="module")
-def extract(spark, sf001):
-    return jobs.flowsheet_extract(spark, sf001).cache()
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def extract(spark, request):
+    return jobs.flowsheet_extract(spark, request.getfixturevalue(request.param)).cache()
 
 
 def test_distinct_patients_within_bound(extract):
