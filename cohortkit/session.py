@@ -3,7 +3,15 @@
 The jobs rely on ANSI SQL semantics (a strict cast that overflows fails the
 job instead of giving NULL), on UTC as the session time zone (reading times
 are stored without a zone), and on adaptive execution for runtime join
-choice, partition coalescing and skew splitting.
+choice, partition coalescing and skew splitting. Streaming state (per-patient
+account sets, per-reading source aggregates) grows with the data and is kept
+in RocksDB, off the executor heap, with changelog checkpointing so a commit
+uploads only the changed keys.
+
+Shuffle width is left to the deployment: size `spark.sql.shuffle.partitions`
+(or `spark.sql.adaptive.coalescePartitions.initialPartitionNum`) so that the
+largest shuffle gives partitions of about the advisory size, and let adaptive
+execution coalesce the small ones.
 """
 
 from __future__ import annotations
@@ -18,6 +26,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
