@@ -41,13 +41,32 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Modification time and size of a table path; for a folder, also of the files directly in it."""
+    fs, hpath = _file_system(spark, path)
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return ("file", status.getModificationTime(), status.getLen())
+    children = [(c.getPath().getName(), c.getModificationTime(), c.getLen()) for c in fs.listStatus(hpath)]
+    return ("folder", status.getModificationTime(), tuple(sorted(children)))
+
+
+# Table paths whose stored schema was found equal to the declared one, with the
+# fingerprint they had then. A changed file or folder is checked again.
+_CHECKED: dict[tuple[str, str], tuple] = {}
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of its Parquet files, with its declared schema.
@@ -71,12 +90,17 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     """Read one table from `root` with its declared schema.
 
     With `verify`, the Parquet footer schema is compared first (a metadata read,
-    no data scan) and a mismatch fails the run.
+    no data scan) and a mismatch fails the run. A path already checked is
+    checked again only when its modification time or size (for a folder, the
+    listing of its files) has changed since.
     """
     path = table_path(root, name)
     declared = table_schema(name)
     if verify:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        stamp = _fingerprint(spark, path)
+        if _CHECKED.get((name, path)) != stamp:
+            check_schema(name, spark.read.parquet(path).schema, declared)
+            _CHECKED[(name, path)] = stamp
     return spark.read.schema(declared).parquet(path)
 
 
