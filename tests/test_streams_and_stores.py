@@ -32,11 +32,13 @@ STREAM_AND_BATCH = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
 @pytest.mark.parametrize("job,batch", STREAM_AND_BATCH)
-def test_stream_or_store_ends_with_batch_rows(spark, sf0001, job, batch):
-    first = getattr(jobs, job)(spark, sf0001)
-    assert_same_rows(first, sf0001, statement(batch))
-    again = getattr(jobs, job)(spark, sf0001)
+def test_stream_or_store_ends_with_batch_rows(spark, request, folder, job, batch):
+    root = request.getfixturevalue(folder)
+    first = getattr(jobs, job)(spark, root)
+    assert_same_rows(first, root, statement(batch))
+    again = getattr(jobs, job)(spark, root)
     assert bag(again.collect()) == bag(first.collect())
 
 
