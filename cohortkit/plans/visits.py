@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import BROADCAST_ROW_LIMIT
 from cohortkit.settings import DEFAULT_COHORT, CohortSettings
+from cohortkit.sources.stores import materialize
 
 VISIT_COLUMNS = ["PatientKey", "DateKey", "PrimaryDiagnosisKey", "EncounterKey", "VisitType", "EndDateKey"]
 
@@ -29,7 +30,8 @@ def cohort_visits(encounters: DataFrame, cohort: DataFrame,
     window = encounters.where(
         F.col("DateKey").between(s.followup_start, s.followup_end) & F.col("VisitType").isNotNull()
     ).select(*VISIT_COLUMNS)
-    members = cohort.select("PatientKey")
+    # Checkpointed first, so the size check and the join share one computation of the cohort.
+    members = materialize(cohort.select("PatientKey"))
     if members.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
         members = F.broadcast(members)
     return window.join(members, "PatientKey", "left_semi")
