@@ -158,8 +158,8 @@ def followup_visit_model(features: DataFrame, visits: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- unit slips
 
-# Measure, raw column (stored unit), the unit it may have been keyed in, and the
-# conversion from that unit back to the stored unit.
+# Measure, raw column (kilograms, Celsius) and the slip it may show: the unit the
+# value was keyed in instead. `_unslipped` converts such a value back.
 UNIT_SLIPS: tuple[tuple[str, str, str], ...] = (
     ("WEIGHT", "VTL_WEIGHT", "grams as kilograms"),
     ("TEMP", "VTL_TEMP", "fahrenheit as celsius"),
