@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """`broadcast(df)` when it has at most `max_rows` rows (default `BROADCAST_ROW_LIMIT`), else `df` unchanged.
 
     The count is one small job over a (usually filtered) dimension; it stops
     early once the bound is exceeded.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_ROW_LIMIT
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
