@@ -23,7 +23,7 @@ from cohortkit.plans import (
 )
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
-from cohortkit.sources.stores import run_location
+from cohortkit.sources.stores import materialize, run_location
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming import cohort as cohort_stream
 from cohortkit.streaming import flowsheet as flowsheet_stream
@@ -290,7 +290,12 @@ def frailty_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followup_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.followup_visit_model(cohort_features(spark, data_dir), cohort_visits(spark, data_dir))
+    """Features and follow-up visits of one cohort, selected once and checkpointed."""
+    t = _tables(spark, data_dir)
+    summary = materialize(diagnoses.diagnosis_summary(_events(t), DEFAULT_COHORT.min_accounts))
+    cohort_rows = features.cohort_features_from_summary(t, summary)
+    followups = visits.cohort_visits(t["encounter_fact"], summary.select("PatientKey"))
+    return models.followup_visit_model(cohort_rows, followups)
 
 
 def unit_slip_model(spark: SparkSession, data_dir: str) -> DataFrame:
