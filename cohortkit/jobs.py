@@ -23,7 +23,7 @@ from cohortkit.plans import (
 )
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
-from cohortkit.sources.stores import materialize, run_location
+from cohortkit.sources.stores import materialize, output_path, publish, run_location
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming import cohort as cohort_stream
 from cohortkit.streaming import flowsheet as flowsheet_stream
@@ -37,6 +37,11 @@ def _events(t: Tables, settings=DEFAULT_COHORT) -> DataFrame:
     return diagnoses.diagnosis_events(t, settings)
 
 
+def _published(spark: SparkSession, job: str, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Write `rows` as the new run of `job`'s result table and return that run."""
+    return publish(rows, output_path(spark, job, data_dir))
+
+
 # ---------------------------------------------------------------- cohort selection
 
 def diagnosis_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,9 @@ def diagnosis_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qualified_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnoses.qualified_cohort(_events(_tables(spark, data_dir)), DEFAULT_COHORT.min_accounts)
+    """The eligible-patient list, written as a table that the visit job reads."""
+    cohort = diagnoses.qualified_cohort(_events(_tables(spark, data_dir)), DEFAULT_COHORT.min_accounts)
+    return _published(spark, "qualified_cohort", data_dir, cohort)
 
 
 def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +115,9 @@ def frailty_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frailty_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.frailty_parse_failures(_tables(spark, data_dir)["patient_attribute_value_dim"])
+    """Unusable frailty entries, written to a quarantine table."""
+    failures = features.frailty_parse_failures(_tables(spark, data_dir)["patient_attribute_value_dim"])
+    return _published(spark, "frailty_parse_failures", data_dir, failures)
 
 
 def medication_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +140,15 @@ def latest_procedure_per_category(spark: SparkSession, data_dir: str) -> DataFra
     return features.latest_procedure_per_category(_tables(spark, data_dir)["procedure_fact"])
 
 
-def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.cohort_features(_tables(spark, data_dir))
 
 
+def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, written as a new run that replaces the previous one."""
+    return _published(spark, "cohort_features", data_dir, _cohort_features(spark, data_dir))
+
+
 def cohort_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = DEFAULT_COHORT.with_(frailty_cutoff=DEFAULT_COHORT.cutoff)
     return features.cohort_features(_tables(spark, data_dir), settings)
@@ -146,11 +160,11 @@ def code_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.cohort_feature_completeness(cohort_features(spark, data_dir))
+    return features.cohort_feature_completeness(_cohort_features(spark, data_dir))
 
 
 def cohort_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.cohort_flag_summary(cohort_features(spark, data_dir))
+    return features.cohort_flag_summary(_cohort_features(spark, data_dir))
 
 
 def duplicate_person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,18 +173,25 @@ def duplicate_person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- follow-up visits
 
-def cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     cohort = diagnoses.qualified_cohort(_events(t), DEFAULT_COHORT.min_accounts)
     return visits.cohort_visits(t["encounter_fact"], cohort)
 
 
+def cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up visits of the eligible-patient list that `qualified_cohort` writes, written as a table."""
+    eligible = qualified_cohort(spark, data_dir)
+    followups = visits.cohort_visits(_tables(spark, data_dir)["encounter_fact"], eligible)
+    return _published(spark, "cohort_visits", data_dir, followups)
+
+
 def cohort_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.cohort_visit_counts(cohort_visits(spark, data_dir))
+    return visits.cohort_visit_counts(_cohort_visits(spark, data_dir))
 
 
 def followup_visit_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.followup_visit_type_summary(cohort_visits(spark, data_dir))
+    return visits.followup_visit_type_summary(_cohort_visits(spark, data_dir))
 
 
 # ---------------------------------------------------------------- flowsheet
@@ -204,7 +225,9 @@ def converted_vitals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.implausible_vitals(_tables(spark, data_dir)["docs_rcvd_vtls"])
+    """Implausible weights and temperatures, written to a quarantine table."""
+    flagged = flowsheet.implausible_vitals(_tables(spark, data_dir)["docs_rcvd_vtls"])
+    return _published(spark, "implausible_vitals", data_dir, flagged)
 
 
 def source_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +244,15 @@ def readings_spanning_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return flowsheet.readings_spanning_documents(_tables(spark, data_dir)["docs_rcvd_dedup_lnk"])
 
 
-def flowsheet_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.flowsheet_extract(_tables(spark, data_dir))
 
 
+def flowsheet_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flowsheet measurement rows, written as the output table."""
+    return _published(spark, "flowsheet_extract", data_dir, _extract(spark, data_dir))
+
+
 def flowsheet_extract_range(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     lower, upper = _median_slice(t["docs_rcvd_vtls"])
@@ -237,7 +265,8 @@ def document_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_vitals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.dropped_vitals_lines(_tables(spark, data_dir))
+    """Lines that give no flowsheet row, written to a quarantine table with their reason."""
+    return _published(spark, "dropped_vitals_lines", data_dir, flowsheet.dropped_vitals_lines(_tables(spark, data_dir)))
 
 
 def document_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,15 +278,15 @@ def stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.measure_value_profile(flowsheet_extract(spark, data_dir))
+    return flowsheet.measure_value_profile(_extract(spark, data_dir))
 
 
 def measures_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.measures_by_source(flowsheet_extract(spark, data_dir))
+    return flowsheet.measures_by_source(_extract(spark, data_dir))
 
 
 def patient_measure_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.patient_measure_history(flowsheet_extract(spark, data_dir))
+    return flowsheet.patient_measure_history(_extract(spark, data_dir))
 
 
 def daily_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,17 +295,17 @@ def daily_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flowsheet.latest_measure_per_patient(flowsheet_extract(spark, data_dir))
+    return flowsheet.latest_measure_per_patient(_extract(spark, data_dir))
 
 
 # ---------------------------------------------------------------- approximate reports
 
 def approx_distinct_patients_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct_patients_per_measure(flowsheet_extract(spark, data_dir))
+    return sketches.approx_distinct_patients_per_measure(_extract(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_measure_quantiles(flowsheet_extract(spark, data_dir))
+    return sketches.approx_measure_quantiles(_extract(spark, data_dir))
 
 
 def approx_top_source_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,13 +337,13 @@ def unit_slip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this run's cohort feature rows into the stored table on PatientKey; return the table."""
     location = run_location(spark, "cohort_features_upsert", data_dir)
-    return stored_tables.upsert_by_key(spark, f"{location}/table", cohort_features(spark, data_dir), ["PatientKey"])
+    return stored_tables.upsert_by_key(spark, f"{location}/table", _cohort_features(spark, data_dir), ["PatientKey"])
 
 
 def flowsheet_merge_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored flowsheet rows of every changed document; return the table."""
     location = run_location(spark, "flowsheet_merge_by_document", data_dir)
-    return stored_tables.replace_by_group(spark, f"{location}/table", flowsheet_extract(spark, data_dir),
+    return stored_tables.replace_by_group(spark, f"{location}/table", _extract(spark, data_dir),
                                           ["NUMERICBASEID"])
 
 
@@ -327,7 +356,8 @@ def flowsheet_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def table_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.table_load_audit(_tables(spark, data_dir))
+    """Per-table load figures, written to a report table."""
+    return _published(spark, "table_load_audit", data_dir, audits.table_load_audit(_tables(spark, data_dir)))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 STORE_CONF = "spark.cohortkit.storeDir"
 
@@ -79,3 +81,51 @@ def run_location(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return store_path(spark, f"{job}/{digest}")
+
+
+# ---------------------------------------------------------------- published result tables
+
+RUN = "run"
+
+
+def run_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed runs of the table at `path` (its `run=<n>` folders)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [int(name[len(RUN) + 1:]) for name in names if name.startswith(f"{RUN}=")]
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType, run: int | None = None) -> DataFrame:
+    """The rows of run `run` (default: the newest run) of the table at `path`."""
+    if run is None:
+        runs = run_numbers(spark, path)
+        if not runs:
+            raise FileNotFoundError(f"no run of the table at {path} has been written")
+        run = max(runs)
+    stored = StructType([*schema.fields, StructField(RUN, LongType())])
+    return spark.read.schema(stored).parquet(path).where(F.col(RUN) == run).drop(RUN)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new run of the table at `path` and return that run's rows.
+
+    Each run is appended as partition `run=<n>`, one more than the newest, and
+    becomes the current contents: readers take the newest run, so a run
+    replaces the previous one without deleting anything. The file committer
+    makes a run's folder visible only when its job commits, so a run stopped
+    midway leaves no partial run behind and is simply run again. Older runs
+    stay for audit until the deployment's retention removes them.
+    """
+    spark = df.sparkSession
+    run = max(run_numbers(spark, path), default=-1) + 1
+    df.withColumn(RUN, F.lit(run).cast("bigint")).write.mode("append").partitionBy(RUN).parquet(path)
+    return read_published(spark, path, df.schema, run)
+
+
+def output_path(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of the published result table of `job` over the tables in `source`."""
+    return f"{run_location(spark, job, source)}/table"
