@@ -88,41 +88,53 @@ def run_location(spark: SparkSession, job: str, source: str) -> str:
 RUN = "run"
 
 
-def run_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the committed runs of the table at `path` (its `run=<n>` folders)."""
+def _run_folders(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Run number -> whether that run committed (its `_SUCCESS` marker exists), for the table at `path`."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return [int(name[len(RUN) + 1:]) for name in names if name.startswith(f"{RUN}=")]
+        return {}
+    runs = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{RUN}="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            runs[int(name[len(RUN) + 1:])] = bool(fs.exists(marker))
+    return runs
+
+
+def run_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed runs of the table at `path`."""
+    return sorted(n for n, committed in _run_folders(spark, path).items() if committed)
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType, run: int | None = None) -> DataFrame:
-    """The rows of run `run` (default: the newest run) of the table at `path`."""
+    """The rows of run `run` (default: the newest committed run) of the table at `path`."""
     if run is None:
         runs = run_numbers(spark, path)
         if not runs:
             raise FileNotFoundError(f"no run of the table at {path} has been written")
-        run = max(runs)
+        run = runs[-1]
     stored = StructType([*schema.fields, StructField(RUN, LongType())])
-    return spark.read.schema(stored).parquet(path).where(F.col(RUN) == run).drop(RUN)
+    return spark.read.schema(stored).option("basePath", path).parquet(f"{path}/{RUN}={run}").drop(RUN)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as a new run of the table at `path` and return that run's rows.
 
-    Each run is appended as partition `run=<n>`, one more than the newest, and
-    becomes the current contents: readers take the newest run, so a run
-    replaces the previous one without deleting anything. The file committer
-    makes a run's folder visible only when its job commits, so a run stopped
-    midway leaves no partial run behind and is simply run again. Older runs
-    stay for audit until the deployment's retention removes them.
+    Each run is written to its own folder `run=<n>`, numbered above every
+    existing folder, and becomes the current contents once its job commits
+    (the committer's `_SUCCESS` marker): readers take the newest committed
+    run, so a run replaces the previous one without deleting anything. A run
+    stopped midway leaves an uncommitted folder that readers skip, and the
+    rerun takes the next number. Older runs stay for audit until the
+    deployment's retention removes them. Writing a plain folder per run
+    needs no sort by a partition column.
     """
     spark = df.sparkSession
-    run = max(run_numbers(spark, path), default=-1) + 1
-    df.withColumn(RUN, F.lit(run).cast("bigint")).write.mode("append").partitionBy(RUN).parquet(path)
+    run = max(_run_folders(spark, path), default=-1) + 1
+    df.write.mode("errorifexists").parquet(f"{path}/{RUN}={run}")
     return read_published(spark, path, df.schema, run)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that write their result: each run becomes the current table, earlier runs stay, and a failed run leaves nothing."""
+"""Jobs that write their result: each run becomes the current table, earlier runs stay, and a failed run is never read."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def test_quarantine_and_report_tables(spark, odd, job, plan):
     assert bag(stored.collect()) == bag(want) == bag(got.collect())
 
 
-def test_failed_run_leaves_no_partial_run(spark):
+def test_failed_run_is_never_read(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     good = spark.range(100).select(F.col("id").alias("k"))
     publish(good, path)
@@ -61,6 +61,7 @@ def test_failed_run_leaves_no_partial_run(spark):
         publish(bad, path)
     assert sorted(run_numbers(spark, path)) == [0]
     assert read_published(spark, path, good.schema).count() == 100
+    # The stopped run's folder is never committed; the rerun takes the next number.
     publish(good.where(F.col("k") < 10), path)
-    assert sorted(run_numbers(spark, path)) == [0, 1]
+    assert sorted(run_numbers(spark, path)) == [0, 2]
     assert read_published(spark, path, good.schema).count() == 10
