@@ -15,7 +15,6 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 STORE_CONF = "spark.cohortkit.storeDir"
