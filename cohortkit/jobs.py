@@ -114,6 +114,10 @@ def frailty_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.frailty_history(_tables(spark, data_dir)["patient_attribute_value_dim"])
 
 
+def frailty_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.frailty_score_trend(_tables(spark, data_dir)["patient_attribute_value_dim"])
+
+
 def frailty_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable frailty entries, written to a quarantine table."""
     failures = features.frailty_parse_failures(_tables(spark, data_dir)["patient_attribute_value_dim"])

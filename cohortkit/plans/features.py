@@ -132,6 +132,33 @@ def frailty_history(values: DataFrame, attribute: str = DEFAULT_COHORT.frailty_a
     return split_frailty(rows)
 
 
+def frailty_score_trend(values: DataFrame, attribute: str = DEFAULT_COHORT.frailty_attribute) -> DataFrame:
+    """Per durable key: first and latest dated entry whose score parses as a number, and the change.
+
+    Entries are ordered by calendar date, same-day entries by text, as in
+    `frailty_score`. One hash aggregate of (date, text, score) structs per
+    key, combined map-side, so a key with very many entries is never
+    gathered into one task.
+    """
+    rows = split_frailty(frailty_entries(values, attribute).where(F.col("DateValue").isNotNull()))
+    scored = rows.select(
+        "PatientDurableKey", "DateValue", "Value",
+        F.expr("try_cast(trim(Score) AS double)").alias("ScoreValue"),
+    ).where(F.col("ScoreValue").isNotNull())
+    entry = F.struct("DateValue", "Value", "ScoreValue")
+    per_key = scored.groupBy("PatientDurableKey").agg(
+        F.min(entry).alias("first"), F.max(entry).alias("latest"), F.count(F.lit(1)).alias("Entries"))
+    return per_key.select(
+        "PatientDurableKey",
+        F.col("first.DateValue").alias("FirstDate"),
+        F.col("first.ScoreValue").alias("FirstScore"),
+        F.col("latest.DateValue").alias("LatestDate"),
+        F.col("latest.ScoreValue").alias("LatestScore"),
+        (F.col("latest.ScoreValue") - F.col("first.ScoreValue")).alias("Change"),
+        "Entries",
+    )
+
+
 def frailty_parse_failures(values: DataFrame, attribute: str = DEFAULT_COHORT.frailty_attribute) -> DataFrame:
     """Frailty entries whose text gives no usable score or percentile, with the first reason."""
     rows = frailty_entries(values, attribute).select(
