@@ -231,3 +231,18 @@ def test_extract_drops_dead_headers_and_unsourced_readings(spark):
     got = as_dicts(flowsheet.flowsheet_extract(tables))
     assert [(r["PATIENTID"], r["SOURCEID"], r["SOURCEIDTYPE"], r["FLOWSHEETROWID"], r["NUMERICVALUE"], r["COMMENT"])
             for r in got] == [("P1", "1|2|9", 0, "8", Decimal("70.00"), "")]
+
+
+def test_frailty_trend_skips_unparseable_entries(spark):
+    rows = [(7, 1, "FRAILTY", 20220101, dt.date(2022, 1, 1), "0.10 (pct = 10)"),
+            (7, 1, "FRAILTY", 20230101, dt.date(2023, 1, 1), "pending"),
+            (7, 1, "FRAILTY", 20240101, dt.date(2024, 1, 1), "0.30 (pct = 90)"),
+            (7, 1, "FRAILTY", 20240101, dt.date(2024, 1, 1), "0.25 (pct = 80)"),
+            (8, 1, "FRAILTY", 20220101, dt.date(2022, 1, 1), "0,40 (pct = 95)"),
+            (9, 1, "FRAILTY", 20220101, None, "0.50 (pct = 99)")]
+    got = [r.asDict() for r in features.frailty_score_trend(frame(spark, "patient_attribute_value_dim", rows)).collect()]
+    assert len(got) == 1
+    row = got[0]
+    assert (row["PatientDurableKey"], row["FirstDate"], row["FirstScore"], row["LatestDate"], row["LatestScore"],
+            row["Entries"]) == (7, dt.date(2022, 1, 1), 0.10, dt.date(2024, 1, 1), 0.30, 3)
+    assert abs(row["Change"] - 0.20) < 1e-12
