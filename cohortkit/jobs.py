@@ -4,6 +4,12 @@ tables and returns the job's result as a DataFrame, with the study defaults.
 These are the entry points a scheduler or the command line calls; the
 functions in `cohortkit.plans` are the composable DataFrame transformations
 behind them, taking tables and parameters.
+
+Jobs whose result other processes consume (the feature table, the measurement
+rows, the eligible-patient list and the visits built from it, the quarantine
+tables and the load audit) also write it as a new run of a stored table and
+return the rows of that run. Reports derived from those results use the
+plans directly, so they write nothing.
 """
 
 from __future__ import annotations
