@@ -108,3 +108,22 @@ def test_unit_slips_found_exactly(spark):
     sources = {(r["DOCUMENT_ID"], r["Measure"]): r["ReferenceSource"] for r in got}
     assert sources[(1, "WEIGHT")] == "patient" and sources[(2, "WEIGHT")] == "population"
     assert sources[(3, "WEIGHT")] == "population" and sources[(5, "WEIGHT")] == "population"
+
+
+def test_models_cover_every_row_of_the_odd_tables(spark, odd):
+    from cohortkit import jobs
+    tables = Tables.open(spark, odd)
+    frailty = jobs.frailty_score_model(spark, odd)
+    assert frailty.count() == tables["patient_dim"].count()
+    assert frailty.where(F.col("PredictedScore").isNull()).count() == 0
+    followup = jobs.followup_visit_model(spark, odd)
+    cohort = features_of(spark, odd)
+    assert followup.count() == cohort.count()
+    assert followup.where(F.col("Probability").isNull() | ~F.col("Probability").between(0, 1)).count() == 0
+    slips = jobs.unit_slip_model(spark, odd)
+    assert slips.where(F.col("Reference").isNull()).count() == 0
+
+
+def features_of(spark, root):
+    from cohortkit.plans import features
+    return features.cohort_features(Tables.open(spark, root))
