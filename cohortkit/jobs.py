@@ -363,6 +363,12 @@ def flowsheet_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tables.backfill_by_slices(spark, _tables(spark, data_dir), location)
 
 
+def flowsheet_backfill_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all documents in slices cut by document group, so the slices add up to the full extraction."""
+    location = run_location(spark, "flowsheet_backfill_components", data_dir)
+    return stored_tables.backfill_by_groups(spark, _tables(spark, data_dir), location)
+
+
 # ---------------------------------------------------------------- data quality
 
 def table_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

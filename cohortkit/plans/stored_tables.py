@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.plans.document_links import document_link_components
 from cohortkit.plans.flowsheet import extract_with, live_headers, resolved_sources
 from cohortkit.settings import DEFAULT_FLOWSHEET, FlowsheetSettings
 from cohortkit.sources import changelog
@@ -125,27 +126,24 @@ def finished_slices(spark: SparkSession, path: str) -> set[int]:
     return {r[SLICE] for r in rows}
 
 
-def backfill_by_slices(spark: SparkSession, tables: Tables, location: str, width: int = 10_000_000_000,
-                       first_bound: int = -1, slices_per_job: int = 64,
-                       settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
-    """Extract every slice of document ids into `location`/rows, resuming after finished slices.
+def _backfill(spark: SparkSession, location: str, occupied: Sequence[int], rows_of, slices_per_job: int) -> DataFrame:
+    """Write `rows_of(wave)` for every unfinished slice of `occupied`, recording finished slices; return all rows.
 
-    Slices run `slices_per_job` at a time; after each job its slices are
-    recorded in `location`/finished. Only slices holding vital-sign lines can
-    give rows, so those are the ones scheduled.
+    `rows_of(slices)` gives the extraction rows of those slices with the
+    slice number as a column. After each job its slices are recorded in
+    `location`/finished, and a restarted run skips them; each slice's rows
+    are a partition of `location`/rows written with dynamic partition
+    overwrite, so a slice rerun after a stop replaces its earlier attempt.
     """
     output, record = f"{location}/rows", f"{location}/finished"
-    lines = tables["docs_rcvd_vtls"].where(F.col("DOCUMENT_ID") > first_bound)
-    occupied = sorted(r[0] for r in lines.select(slice_number("DOCUMENT_ID", first_bound, width)).distinct().collect())
     done = finished_slices(spark, record)
     todo = [i for i in occupied if i not in done]
     for start in range(0, len(todo), slices_per_job):
         wave = todo[start:start + slices_per_job]
-        rows = sliced_extract(tables, wave, first_bound, width, settings)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows_of(wave).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SLICE).parquet(output))
         spark.createDataFrame([(i,) for i in wave], "Slice bigint").coalesce(1).write.mode("append").parquet(record)
-    schema = sliced_extract(tables, occupied or [0], first_bound, width, settings).schema
+    schema = rows_of(list(occupied) or [0]).schema
     columns = [c for c in schema.names if c != SLICE]
     try:
         return spark.read.schema(schema).parquet(output).select(*columns)
@@ -153,3 +151,58 @@ def backfill_by_slices(spark: SparkSession, tables: Tables, location: str, width
         if _missing(exc):
             return spark.createDataFrame([], schema).select(*columns)
         raise
+
+
+def backfill_by_slices(spark: SparkSession, tables: Tables, location: str, width: int = 10_000_000_000,
+                       first_bound: int = -1, slices_per_job: int = 64,
+                       settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Extract every slice of document ids into `location`/rows, resuming after finished slices.
+
+    Slices run `slices_per_job` at a time. Only slices holding vital-sign
+    lines can give rows, so those are the ones scheduled.
+    """
+    lines = tables["docs_rcvd_vtls"].where(F.col("DOCUMENT_ID") > first_bound)
+    occupied = sorted(r[0] for r in lines.select(slice_number("DOCUMENT_ID", first_bound, width)).distinct().collect())
+    return _backfill(spark, location, occupied,
+                     lambda wave: sliced_extract(tables, wave, first_bound, width, settings), slices_per_job)
+
+
+# ---------------------------------------------------------------- backfill by document group
+
+def group_slice(component: str, width: int) -> F.Column:
+    """Floor of the group id divided by `width`, exact for negative ids too."""
+    return F.expr(f"({component} - pmod({component}, {width})) div {width}")
+
+
+def group_sliced_extract(tables: Tables, groups: DataFrame, slices: Sequence[int], width: int,
+                         settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Extraction rows of the documents whose group falls in `slices`, with the slice number as a column.
+
+    `groups` maps DOCUMENT_ID to ComponentId (the least document of the
+    documents tied by shared readings). All links of a reading lie in one
+    group, so every reading resolves from all of its links.
+    """
+    slice_of = groups.select("DOCUMENT_ID", group_slice("ComponentId", width).alias(SLICE)).where(
+        F.col(SLICE).isin(list(slices)))
+
+    def part(name: str) -> DataFrame:
+        return tables[name].join(slice_of, "DOCUMENT_ID")
+
+    live = live_headers(part("docs_rcvd"), settings)
+    sources = resolved_sources(part("docs_rcvd_dedup_lnk"), settings, by=[SLICE])
+    return extract_with(part("docs_rcvd_vtls"), live, sources, settings, by=[SLICE])
+
+
+def backfill_by_groups(spark: SparkSession, tables: Tables, location: str, width: int = 10_000_000_000,
+                       slices_per_job: int = 64, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Extract all documents slice by slice, slicing by document group, resuming after finished slices.
+
+    Slice i holds the documents whose group id g has floor(g / width) = i, so
+    a group is never split, no reading's links are cut, and the slices add up
+    to exactly the unsliced extraction. The groups are computed once per run
+    and checkpointed.
+    """
+    groups = materialize(document_link_components(tables["docs_rcvd_vtls"], tables["docs_rcvd_dedup_lnk"], settings))
+    occupied = sorted(r[0] for r in groups.select(group_slice("ComponentId", width)).distinct().collect())
+    return _backfill(spark, location, occupied,
+                     lambda wave: group_sliced_extract(tables, groups, wave, width, settings), slices_per_job)

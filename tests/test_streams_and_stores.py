@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import jobs
-from cohortkit.plans import flowsheet
+from cohortkit.plans import flowsheet, stored_tables
 from cohortkit.plans.sql import statement
-from cohortkit.plans.stored_tables import backfill_by_slices, replace_by_group, upsert_by_key
+from cohortkit.plans.stored_tables import backfill_by_groups, backfill_by_slices, replace_by_group, upsert_by_key
 from cohortkit.settings import DEFAULT_FLOWSHEET
 from cohortkit.sources import changelog
 from cohortkit.sources.schemas import TABLE_NAMES
@@ -131,3 +131,34 @@ def test_backfill_resumes_after_finished_slices(spark, sf0001):
     assert bag(result.collect()) == want
     result = backfill_by_slices(spark, tables, location, width=width)
     assert bag(result.collect()) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_group_backfill_adds_up_to_the_full_extraction(spark, request, monkeypatch, folder):
+    root = request.getfixturevalue(folder)
+    tables = Tables.open(spark, root)
+    want = bag(flowsheet.flowsheet_extract(tables).collect())
+    groups = jobs.document_link_components(spark, root)
+    ids = sorted(r[0] for r in groups.select("ComponentId").distinct().collect())
+    width = max(1, (ids[-1] + 1) // 4)
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    # The first run is stopped while building its second wave of slices.
+    build = stored_tables.group_sliced_extract
+    calls = []
+
+    def stopping(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return build(*args, **kwargs)
+
+    monkeypatch.setattr(stored_tables, "group_sliced_extract", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill_by_groups(spark, tables, location, width=width, slices_per_job=1)
+    monkeypatch.setattr(stored_tables, "group_sliced_extract", build)
+    assert len(stored_tables.finished_slices(spark, f"{location}/finished")) == 1
+
+    result = backfill_by_groups(spark, tables, location, width=width, slices_per_job=2)
+    assert bag(result.collect()) == want
+    assert bag(backfill_by_groups(spark, tables, location, width=width).collect()) == want
