@@ -8,7 +8,9 @@ from cohortkit import jobs
 
 PLANNED = ["cohort_features", "flowsheet_extract", "cohort_visits", "latest_vitals", "frailty_score",
            "source_provenance", "measure_value_profile", "approx_distinct_patients_per_measure",
-           "vitals_key_range", "recent_visits"]
+           "vitals_key_range", "recent_visits", "cohort_size_per_code", "dropped_vitals_lines",
+           "document_measure_counts", "unit_slip_model", "frailty_score_trend", "document_link_components",
+           "code_variant_audit", "stale_readings", "approx_measure_quantiles"]
 
 
 def plan_text(df) -> str:
