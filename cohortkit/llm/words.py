@@ -55,9 +55,7 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000)
     """
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False) \
-        if isinstance(batch, pa.RecordBatch) else pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
-    ends = np.cumsum(sizes.astype(np.int64))
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)), dtype=np.int64)
     first = 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
@@ -74,8 +72,9 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     rows: np.ndarray
-    #: For each text, its first word; one more entry ends the last text.
+    #: For each text, its first word and its first byte; one more entry ends the last text.
     first: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
@@ -92,7 +91,7 @@ class Words:
         starts = np.flatnonzero(begins)
         first = np.searchsorted(starts, offsets)
         rows = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        return cls(data, starts, np.flatnonzero(stops) + 1, rows, first)
+        return cls(data, starts, np.flatnonzero(stops) + 1, rows, first, offsets)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -129,9 +128,39 @@ class Words:
         return mixed(total[at]), at
 
 
-def covered(count: int, at: np.ndarray, size: int) -> np.ndarray:
-    """Which of `count` words lie in a window of `size` words that begins at one of `at`."""
+def covered(count: int, at: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """Which of `count` words lie in a run of `size` words that begins at one of `at`."""
     change = np.zeros(count + 1, np.int64)
     np.add.at(change, at, 1)
     np.add.at(change, at + size, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def selected(words: Words, kept: np.ndarray, tidy: bool) -> list[bytes]:
+    """Each text with the words that are `kept`.
+
+    With `tidy` the words are joined by single spaces. Else each word keeps the
+    white space that follows it, and a text keeps what comes before its first word.
+    """
+    data, ends = words.data, words.ends
+    change = np.zeros(len(data) + 1, np.int8)
+    if tidy:
+        left = np.flatnonzero(kept)
+        inner = left[:-1][words.rows[left[:-1]] == words.rows[left[1:]]]
+        data = data.copy()
+        data[ends[inner]] = 32
+        change[words.starts[left]] += 1
+        ends = ends.copy()
+        ends[inner] += 1
+        np.subtract.at(change, ends[left], 1)
+        taken = np.cumsum(change[:-1], dtype=np.int8) > 0
+    else:
+        gone = np.flatnonzero(~kept)
+        stops = np.append(words.starts, len(data))[gone + 1]
+        stops = np.minimum(stops, words.offsets[words.rows[gone] + 1])
+        np.add.at(change, words.starts[gone], 1)
+        np.subtract.at(change, stops, 1)
+        taken = np.cumsum(change[:-1], dtype=np.int8) == 0
+    at = np.concatenate([[0], np.cumsum(taken, dtype=np.int64)])[words.offsets].tolist()
+    whole = data[taken].tobytes()
+    return [whole[a:b] for a, b in zip(at[:-1], at[1:])]
