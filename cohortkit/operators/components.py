@@ -13,9 +13,10 @@ Both keep the components and shrink their diameter, so the edge set becomes a
 forest of stars, each centred on its component's least node, in O(log n)
 rounds. Each round is two grouped minimums and two joins on the node key.
 A node with a huge number of neighbours is only ever aggregated (partial
-aggregation before the shuffle) or joined to a one-row-per-node side, where
-adaptive execution splits its skewed partition; no neighbour list is ever
-gathered. The edge set is checkpointed after each step, since the next step
+aggregation before the shuffle) or joined to a one-row-per-node side; no
+neighbour list is ever gathered. That side is checkpointed before the join:
+adaptive execution splits a skewed partition only when both inputs of a join
+come straight from a shuffle, which an aggregate does not. The edge set is checkpointed after each step, since the next step
 reads it twice (an aggregate and a join); the lineage stays one step long and
 a lost executor recomputes at most one step. The convergence test is one
 aggregate over the checkpointed edges.
@@ -41,13 +42,13 @@ def _normalized(edges: DataFrame, a: str, b: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col(LO).alias("u"), F.col(HI).alias("v")).unionByName(
         edges.select(F.col(HI).alias("u"), F.col(LO).alias("v")))
-    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    least = materialize(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
     larger = both.where(F.col("v") > F.col("u"))
     return larger.join(least, "u").select(F.col("m").alias(LO), F.col("v").alias(HI)).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy(HI).agg(F.min(LO).alias("m"))
+    least = materialize(edges.groupBy(HI).agg(F.min(LO).alias("m")))
     joined = edges.join(least, HI)
     others = joined.where(F.col(LO) != F.col("m")).select(F.col("m").alias(LO), F.col(LO).alias(HI))
     centre = least.select(F.col("m").alias(LO), F.col(HI))
