@@ -29,16 +29,10 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-class WordTokens:
-    """Token ids by word for the tokenizer in the JSON text `definition`."""
+class KnownWords:
+    """Token ids of words, each encoded once by `encoded`."""
 
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        vocabulary = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix:
-            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    def __init__(self) -> None:
         self.forget()
 
     def forget(self) -> None:
@@ -46,23 +40,9 @@ class WordTokens:
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.store = np.zeros(0, np.uint32)
 
-    def encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words one after the other, and how many each has."""
-        out: list = [None] * len(words)
-        plain = [(i, 2 if m[1] else 1) for i, w in enumerate(words) if self.last.any() and (m := PLAIN.fullmatch(w))]
-        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        texts = [" ".join(words[i] for i, _ in group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
-            ends = np.flatnonzero(self.last[ids]) + 1
-            parts = np.cumsum([n for _, n in group])
-            if len(ends) == parts[-1]:
-                for (i, _), own in zip(group, np.split(ids, ends[parts[:-1] - 1])):
-                    out[i] = own
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, found in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
-            out[i] = np.array(found.ids, np.uint32)
-        return np.concatenate([np.zeros(0, np.uint32), *out]), np.array([len(ids) for ids in out], np.int64)
+        raise NotImplementedError
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words of a batch, and how many each word has."""
@@ -73,7 +53,7 @@ class WordTokens:
             new[:] = True
         data = words.data.tobytes()
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-        store, sizes = self.encoded([data[a:b].decode() for a, b in spans])
+        store, sizes = self.encoded([data[a:b] for a, b in spans])
         starts = np.concatenate([self.starts, len(self.store) + np.cumsum(sizes) - sizes])
         known, sizes = np.concatenate([self.hashes, hashes[new]]), np.concatenate([self.sizes, sizes])
         order = np.argsort(known)
@@ -83,6 +63,37 @@ class WordTokens:
         return self.store[spread(self.starts[at], self.sizes[at])], self.sizes[at]
 
 
+class WordTokens(KnownWords):
+    """Token ids by word for the tokenizer in the JSON text `definition`."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = [word.decode() for word in words]
+        out: list = [None] * len(words)
+        plain = [(i, 2 if m[1] else 1) for i, w in enumerate(words) if self.last.any() and (m := PLAIN.fullmatch(w))]
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        texts = [" ".join(words[i] for i, _ in group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            parts = np.cumsum([n for _, n in group])
+            if len(ends) == parts[-1]:
+                for (i, _), own in zip(group, np.split(ids, ends[parts[:-1] - 1])):
+                    out[i] = own
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            out[i] = np.array(found.ids, np.uint32)
+        return np.concatenate([np.zeros(0, np.uint32), *out]), np.array([len(ids) for ids in out], np.int64)
+
+
 @lru_cache(maxsize=1)
 def word_tokens(definition: str) -> WordTokens:
     """The encoder of this Python process, with the words it knows from earlier batches."""
