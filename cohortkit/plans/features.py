@@ -248,14 +248,11 @@ def latest_procedure_per_category(procedures: DataFrame, settings: CohortSetting
 # ---------------------------------------------------------------- assembly
 
 def _restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None = None) -> DataFrame:
-    """Facts of cohort members only, via a broadcast semi join when the cohort is small.
-
-    A cohort over the bound is not broadcast; the facts are then aggregated
-    for all patients and the cohort's left joins drop the rest.
-    """
+    """Facts of cohort members only, via a semi join on the key; a cohort within the bound is broadcast."""
     if small is None:
         small = members.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    return facts.join(F.broadcast(members.select(key)), key, "left_semi") if small else facts
+    keys = members.select(key)
+    return facts.join(F.broadcast(keys) if small else keys, key, "left_semi")
 
 
 def cohort_features_from_summary(tables: Tables, summary: DataFrame,
@@ -265,8 +262,8 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
     summary = materialize(summary)
     small = summary.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     patients = tables["patient_dim"].where(F.col("AgeInYears").isNotNull())
-    # The patient table grows with the data; the cohort side is the one whose size was checked.
-    base = patients.join(F.broadcast(summary) if small else summary, "PatientKey")
+    # Only keys are broadcast: the summary's code lists have no length limit.
+    base = _restrict(patients, summary, "PatientKey", small).join(summary, "PatientKey")
 
     vitals = latest_vitals(_restrict(tables["encounter_fact"], summary, "PatientKey", small), s.cutoff)
     deprivation = area_deprivation(_restrict(tables["patient_dim"], summary, "PatientKey", small),

@@ -34,6 +34,7 @@ from cohortkit.operators.latest import latest_per_group
 from cohortkit.operators.reshape import unpivot_present
 from cohortkit.settings import DEFAULT_FLOWSHEET, FlowsheetSettings
 from cohortkit.sources.ranges import key_range_scan
+from cohortkit.sources.stores import materialize
 from cohortkit.sources.tables import Tables
 
 # Flowsheet row id of each measure.
@@ -191,22 +192,12 @@ def source_provenance(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_t
         F.min("LOG_LNK_SRC_ORG_ID").alias("org_min"),
         F.max("LOG_LNK_SRC_ORG_ID").alias("org_max"),
     )
-    all400, untyped = F.col("all400"), F.col("typed") == 0
-    org_min, org_max = F.col("org_min"), F.col("org_max")
-    source_id = (
-        F.when(all400, F.lit(SOURCE_ALL_400))
-        .when(untyped, F.lit(None).cast("string"))
-        .when(org_min != org_max, F.lit(SOURCE_SEVERAL_ORGS))
-        .when(org_min == org_max, F.concat(F.lit(SOURCE_ONE_ORG_PREFIX), org_min.cast("string")))
-        .otherwise(F.lit(SOURCE_NO_ORG))
-    )
-    source_type = (
-        F.when(all400, F.lit(1))
-        .when(untyped, F.lit(None).cast("int"))
-        .when(org_max.isNotNull(), F.lit(0))
-        .otherwise(F.lit(1))
-    )
-    return grouped.select(*by, "LOG_LNK_DDUP_REFIDS", source_id.alias("SOURCEID"), source_type.alias("SOURCEIDTYPE"))
+    sender = F.when(F.col("org_min") == F.col("org_max"), F.concat(F.lit(SOURCE_ONE_ORG_PREFIX), F.col("org_min").cast("string")))
+    outside = F.when(F.col("org_min").isNull(), F.lit(SOURCE_NO_ORG)).otherwise(F.coalesce(sender, F.lit(SOURCE_SEVERAL_ORGS)))
+    source = F.when(F.col("all400"), F.lit(SOURCE_ALL_400)).when(F.col("typed") > 0, outside)
+    # Sources that name a sending organisation are type 0, the others type 1.
+    unnamed = source.isin(SOURCE_ALL_400, SOURCE_NO_ORG).cast("int")
+    return grouped.select(*by, "LOG_LNK_DDUP_REFIDS", source.alias("SOURCEID"), unnamed.alias("SOURCEIDTYPE"))
 
 
 def readings_spanning_documents(links: DataFrame, data_types=DEFAULT_FLOWSHEET.link_data_types) -> DataFrame:
@@ -310,9 +301,11 @@ def line_status(tables: Tables, settings: FlowsheetSettings = DEFAULT_FLOWSHEET)
     sources = source_provenance(links, settings.link_data_types).where(F.col("SOURCEID").isNotNull()).select(
         F.col("LOG_LNK_DDUP_REFIDS").alias("VTL_REF_ID"), F.lit(True).alias("HasSource")
     )
-    joined = lines.withColumn("Measures", measure_count()).join(heads, "DOCUMENT_ID", "left").join(
-        sources, "VTL_REF_ID", "left"
-    )
+    headed = lines.withColumn("Measures", measure_count()).join(heads, "DOCUMENT_ID", "left")
+    # Lines without a reading id have no source; sent to the join they would all meet in one task.
+    identified = F.col("VTL_REF_ID").isNotNull()
+    joined = headed.where(identified).join(materialize(sources), "VTL_REF_ID", "left").unionByName(
+        headed.where(~identified).withColumn("HasSource", F.lit(None).cast("boolean")))
     reason = (
         F.when(F.col("Measures") == 0, F.lit("no measure"))
         .when(F.col("HasHeader").isNull(), F.lit("no header"))
@@ -360,19 +353,17 @@ def stale_readings(lines: DataFrame, gap_days: int = 365) -> DataFrame:
 
     The per-document latest time is a hash aggregate joined back on the
     document id (many-to-one), rather than a window that would place a bulk
-    document's lines in one task.
+    document's lines in one task. It is checkpointed, so that adaptive
+    execution can split the partition of such a document.
     """
-    latest = lines.groupBy("DOCUMENT_ID").agg(F.max("VTL_DATETIME").alias("Latest")).where(
+    latest = materialize(lines.groupBy("DOCUMENT_ID").agg(F.max("VTL_DATETIME").alias("Latest")).where(
         F.col("Latest").isNotNull()
-    )
+    ))
     timed = lines.where(F.col("VTL_DATETIME").isNotNull()).select("DOCUMENT_ID", "LINE", "VTL_REF_ID", "VTL_DATETIME")
     joined = timed.join(latest, "DOCUMENT_ID").where(
         F.col("VTL_DATETIME") < F.col("Latest") - F.make_interval(days=F.lit(gap_days))
     )
-    days = F.floor(
-        (F.unix_micros(F.col("Latest").cast("timestamp")) - F.unix_micros(F.col("VTL_DATETIME").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    ).cast("int")
+    days = F.extract(F.lit("DAY"), F.col("Latest") - F.col("VTL_DATETIME")).cast("int")
     return joined.select("DOCUMENT_ID", "LINE", "VTL_REF_ID", "VTL_DATETIME", "Latest", days.alias("DaysBefore"))
 
 

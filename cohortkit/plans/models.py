@@ -138,8 +138,9 @@ def frailty_score_model(tables: Tables, settings: CohortSettings = DEFAULT_COHOR
     scores = frailty_score(tables["patient_attribute_value_dim"], s.frailty_attribute, s.frailty_cutoff).select(
         F.col("PatientDurableKey").alias("DurableKey"), parsed_score("Score").alias("ObservedScore"))
     rows = patient_features(tables, s).join(scores, "DurableKey", "left")
+    # Versions of one person share their score, so they fall on the same side of the split.
     estimator = LinearRegression(regParam=0.01, elasticNetParam=0.0, maxIter=50)
-    scored = fit_and_score(rows, "ObservedScore", "PatientKey", estimator, "PredictedScore")
+    scored = fit_and_score(rows, "ObservedScore", "DurableKey", estimator, "PredictedScore")
     return scored.select("PatientKey", "DurableKey", "ObservedScore", "PredictedScore", "Split")
 
 
@@ -193,10 +194,13 @@ def unit_slip_model(lines: DataFrame, headers: DataFrame, min_readings: int = 3,
     readings = materialize(readings)
     population = broadcast_if_small(readings.groupBy("Measure").agg(
         F.percentile_approx("Value", 0.5, 10_000).alias("PopulationMedian")))
-    per_patient = readings.where(F.col("PAT_ID").isNotNull()).groupBy("PAT_ID", "Measure").agg(
+    known = F.col("PAT_ID").isNotNull()
+    per_patient = materialize(readings.where(known).groupBy("PAT_ID", "Measure").agg(
         F.percentile_approx("Value", 0.5, 10_000).alias("PatientMedian"),
-        F.count(F.lit(1)).alias("PatientReadings"))
-    joined = readings.join(population, "Measure").join(per_patient, ["PAT_ID", "Measure"], "left")
+        F.count(F.lit(1)).alias("PatientReadings")))
+    # Readings without a patient go round the join, where they would all meet in one task.
+    joined = readings.where(known).join(per_patient, ["PAT_ID", "Measure"]).unionByName(
+        readings.where(~known), allowMissingColumns=True).join(population, "Measure")
     log_factor = math.log(plausible_factor)
     patient_ok = ((F.col("PatientReadings") >= min_readings)
                   & (F.abs(F.log(F.col("PatientMedian") / F.col("PopulationMedian"))) <= log_factor))

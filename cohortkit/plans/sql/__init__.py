@@ -13,10 +13,16 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The SQL text stating the result of job `name`."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL text stating the result of job `name`.
+
+    `@resolved_sources` stands for the shared statement that gives each reading
+    in `kept_links` its source.
+    """
+    folder = resources.files(__package__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    return text.replace("@resolved_sources", folder.joinpath("_resolved_sources.sql").read_text())
 
 
 def available() -> list[str]:
     """Names of the jobs that have a SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name[0] != "_")

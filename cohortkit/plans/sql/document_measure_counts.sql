@@ -13,21 +13,12 @@ WITH conv AS (
          CAST(TRY_CAST(CAST(CAST(VTL_SPO2 AS HUGEINT) * 100 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS VARCHAR) AS SPO2
   FROM docs_rcvd_vtls
 ),
-prov AS (
-  SELECT LOG_LNK_DDUP_REFIDS,
-         CASE WHEN MIN(CASE WHEN LOG_LNK_SRC_TYPE_C = 400 THEN 1 ELSE 0 END) = 1 THEN '1|3'
-              WHEN COUNT(LOG_LNK_SRC_TYPE_C) = 0 THEN NULL
-              WHEN MIN(LOG_LNK_SRC_ORG_ID) <> MAX(LOG_LNK_SRC_ORG_ID) THEN '1|2|multiple'
-              WHEN MIN(LOG_LNK_SRC_ORG_ID) = MAX(LOG_LNK_SRC_ORG_ID) THEN '1|2|' || CAST(MIN(LOG_LNK_SRC_ORG_ID) AS VARCHAR)
-              ELSE '1|2' END AS SOURCEID,
-         CASE WHEN MIN(CASE WHEN LOG_LNK_SRC_TYPE_C = 400 THEN 1 ELSE 0 END) = 1 THEN 1
-              WHEN COUNT(LOG_LNK_SRC_TYPE_C) = 0 THEN NULL
-              WHEN MAX(LOG_LNK_SRC_ORG_ID) IS NOT NULL THEN 0
-              ELSE 1 END AS SOURCEIDTYPE
+kept_links AS (
+  SELECT LOG_LNK_DDUP_REFIDS, LOG_LNK_SRC_TYPE_C AS kind, LOG_LNK_SRC_ORG_ID AS organisation
   FROM docs_rcvd_dedup_lnk
   WHERE LOG_LNK_DDUP_REFIDS IS NOT NULL AND LOG_LNK_DATA_TYPE_C IN (7)
-  GROUP BY LOG_LNK_DDUP_REFIDS
 ),
+prov AS (@resolved_sources),
 status AS (
   SELECT c.DOCUMENT_ID, c.LINE, c.VTL_REF_ID, c.VTL_DATETIME, (CASE WHEN BMI IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN HEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN WEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN CIRCUMF IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN PULSE IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN BP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN TEMP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN RESP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN SPO2 IS NOT NULL THEN 1 ELSE 0 END) AS Measures,
          CASE WHEN (CASE WHEN BMI IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN HEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN WEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN CIRCUMF IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN PULSE IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN BP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN TEMP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN RESP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN SPO2 IS NOT NULL THEN 1 ELSE 0 END) = 0 THEN 'no measure'

@@ -1,16 +1,7 @@
-WITH prov AS (
-  SELECT LOG_LNK_DDUP_REFIDS,
-         CASE WHEN MIN(CASE WHEN LOG_LNK_SRC_TYPE_C = 400 THEN 1 ELSE 0 END) = 1 THEN '1|3'
-              WHEN COUNT(LOG_LNK_SRC_TYPE_C) = 0 THEN NULL
-              WHEN MIN(LOG_LNK_SRC_ORG_ID) <> MAX(LOG_LNK_SRC_ORG_ID) THEN '1|2|multiple'
-              WHEN MIN(LOG_LNK_SRC_ORG_ID) = MAX(LOG_LNK_SRC_ORG_ID) THEN '1|2|' || CAST(MIN(LOG_LNK_SRC_ORG_ID) AS VARCHAR)
-              ELSE '1|2' END AS SOURCEID,
-         CASE WHEN MIN(CASE WHEN LOG_LNK_SRC_TYPE_C = 400 THEN 1 ELSE 0 END) = 1 THEN 1
-              WHEN COUNT(LOG_LNK_SRC_TYPE_C) = 0 THEN NULL
-              WHEN MAX(LOG_LNK_SRC_ORG_ID) IS NOT NULL THEN 0
-              ELSE 1 END AS SOURCEIDTYPE
+WITH kept_links AS (
+  SELECT LOG_LNK_DDUP_REFIDS, LOG_LNK_SRC_TYPE_C AS kind, LOG_LNK_SRC_ORG_ID AS organisation
   FROM docs_rcvd_dedup_lnk
   WHERE LOG_LNK_DDUP_REFIDS IS NOT NULL AND LOG_LNK_DATA_TYPE_C IN (7)
-  GROUP BY LOG_LNK_DDUP_REFIDS
-)
+),
+prov AS (@resolved_sources)
 SELECT LOG_LNK_DDUP_REFIDS, SOURCEID, CAST(SOURCEIDTYPE AS INTEGER) AS SOURCEIDTYPE FROM prov

@@ -22,6 +22,7 @@ it is computed once and a lost executor does not recompute the comparison.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -87,6 +88,8 @@ def replace_by_group(spark: SparkSession, path: str, rows: DataFrame, keys: Sequ
 # ---------------------------------------------------------------- sliced backfill
 
 SLICE = "Slice"
+#: Tables that a slice is built from; the first one decides which slices have rows.
+SLICED = ("docs_rcvd_vtls", "docs_rcvd", "docs_rcvd_dedup_lnk")
 
 
 def slice_number(key: str, first_bound: int, width: int) -> F.Column:
@@ -115,38 +118,66 @@ def _missing(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
 
 
-def finished_slices(spark: SparkSession, path: str) -> set[int]:
-    """Slice numbers recorded as finished at `path` (a small table, one row per slice)."""
+FINISHED = "Slice bigint, Stamp string, Build string, Number bigint"
+
+
+def finished_slices(spark: SparkSession, path: str) -> dict[int, tuple[str, str, int]]:
+    """The newest record of each finished slice at `path`: stamp of its input, build of its rows, number.
+
+    The record is small, one row for each slice and build.
+    """
     try:
-        rows = spark.read.schema("Slice bigint").parquet(path).collect()
+        rows = spark.read.schema(FINISHED).parquet(path).where("Build IS NOT NULL").collect()
     except AnalysisException as exc:
         if _missing(exc):
-            return set()
+            return {}
         raise
-    return {r[SLICE] for r in rows}
+    return {r.Slice: (r.Stamp, r.Build, r.Number) for r in sorted(rows, key=lambda r: r.Number)}
 
 
-def _backfill(spark: SparkSession, location: str, occupied: Sequence[int], rows_of, slices_per_job: int) -> DataFrame:
-    """Write `rows_of(wave)` for every unfinished slice of `occupied`, recording finished slices; return all rows.
+def slice_stamps(parts: Sequence[DataFrame]) -> dict[int, str]:
+    """For each slice that has rows in the first of `parts`, a stamp of its rows in all of them.
 
-    `rows_of(slices)` gives the extraction rows of those slices with the
-    slice number as a column. After each job its slices are recorded in
-    `location`/finished, and a restarted run skips them; each slice's rows
-    are a partition of `location`/rows written with dynamic partition
-    overwrite, so a slice rerun after a stop replaces its earlier attempt.
+    The stamp holds the number of rows and the sum of their hashes for each
+    part, so it does not depend on the order of the rows. Each part is read
+    once, with partial aggregation.
+    """
+    sums = None
+    for n, part in enumerate(parts):
+        row_hash = F.xxhash64(*sorted(c for c in part.columns if c != SLICE)).cast("decimal(38,0)")
+        one = part.groupBy(SLICE).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("hashes")).withColumn("part", F.lit(n))
+        sums = one if sums is None else sums.unionByName(one)
+    stamps: dict[int, dict[int, str]] = {}
+    for row in sums.collect():
+        stamps.setdefault(row[SLICE], {})[row["part"]] = f"{row['rows']}:{row['hashes']}"
+    return {i: " ".join(own.get(n, "0") for n in range(len(parts))) for i, own in stamps.items() if 0 in own}
+
+
+def _backfill(spark: SparkSession, location: str, stamps: dict[int, str], rows_of, slices_per_job: int) -> DataFrame:
+    """Write `rows_of(wave)` for every slice whose input is new or has changed; return all slices' rows.
+
+    `stamps` has the slices to fill and what each is built from now;
+    `rows_of(slices)` gives their extraction rows with the slice number as a
+    column. Each job writes a build of its own under `location`/builds and
+    then records its slices with their stamps in `location`/finished. A slice
+    is skipped while its stamp stays the same. Readers take each slice from
+    its newest recorded build, so a stopped job leaves nothing that is read.
     """
-    output, record = f"{location}/rows", f"{location}/finished"
+    output, record = f"{location}/builds", f"{location}/finished"
     done = finished_slices(spark, record)
-    todo = [i for i in occupied if i not in done]
+    todo = sorted(i for i, stamp in stamps.items() if i not in done or done[i][0] != stamp)
+    number = max((n for _, _, n in done.values()), default=0)
     for start in range(0, len(todo), slices_per_job):
-        wave = todo[start:start + slices_per_job]
-        (rows_of(wave).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SLICE).parquet(output))
-        spark.createDataFrame([(i,) for i in wave], "Slice bigint").coalesce(1).write.mode("append").parquet(record)
-    schema = rows_of(list(occupied) or [0]).schema
-    columns = [c for c in schema.names if c != SLICE]
+        wave, build, number = todo[start:start + slices_per_job], f"b{uuid.uuid4().hex}", number + 1
+        rows_of(wave).withColumn("Build", F.lit(build)).write.mode("append").partitionBy("Build", SLICE).parquet(output)
+        finished = [(i, stamps[i], build, number) for i in wave]
+        spark.createDataFrame(finished, FINISHED).coalesce(1).write.mode("append").parquet(record)
+        done.update({i: (stamp, own, n) for i, stamp, own, n in finished})
+    schema = rows_of(sorted(stamps) or [0]).withColumn("Build", F.lit("")).schema
+    columns = [c for c in schema.names if c not in (SLICE, "Build")]
+    current = spark.createDataFrame([(done[i][1], i) for i in stamps], "Build string, Slice bigint")
     try:
-        return spark.read.schema(schema).parquet(output).select(*columns)
+        return spark.read.schema(schema).parquet(output).join(F.broadcast(current), ["Build", SLICE]).select(*columns)
     except AnalysisException as exc:
         if _missing(exc):
             return spark.createDataFrame([], schema).select(*columns)
@@ -156,14 +187,14 @@ def _backfill(spark: SparkSession, location: str, occupied: Sequence[int], rows_
 def backfill_by_slices(spark: SparkSession, tables: Tables, location: str, width: int = 10_000_000_000,
                        first_bound: int = -1, slices_per_job: int = 64,
                        settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
-    """Extract every slice of document ids into `location`/rows, resuming after finished slices.
+    """Extract every slice of document ids under `location`, skipping finished slices whose input is unchanged.
 
     Slices run `slices_per_job` at a time. Only slices holding vital-sign
     lines can give rows, so those are the ones scheduled.
     """
-    lines = tables["docs_rcvd_vtls"].where(F.col("DOCUMENT_ID") > first_bound)
-    occupied = sorted(r[0] for r in lines.select(slice_number("DOCUMENT_ID", first_bound, width)).distinct().collect())
-    return _backfill(spark, location, occupied,
+    parts = [tables[name].where(F.col("DOCUMENT_ID") > first_bound)
+             .withColumn(SLICE, slice_number("DOCUMENT_ID", first_bound, width)) for name in SLICED]
+    return _backfill(spark, location, slice_stamps(parts),
                      lambda wave: sliced_extract(tables, wave, first_bound, width, settings), slices_per_job)
 
 
@@ -195,7 +226,7 @@ def group_sliced_extract(tables: Tables, groups: DataFrame, slices: Sequence[int
 
 def backfill_by_groups(spark: SparkSession, tables: Tables, location: str, width: int = 10_000_000_000,
                        slices_per_job: int = 64, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
-    """Extract all documents slice by slice, slicing by document group, resuming after finished slices.
+    """Extract all documents slice by slice, slicing by document group, skipping finished slices whose input is unchanged.
 
     Slice i holds the documents whose group id g has floor(g / width) = i, so
     a group is never split, no reading's links are cut, and the slices add up
@@ -203,6 +234,6 @@ def backfill_by_groups(spark: SparkSession, tables: Tables, location: str, width
     and checkpointed.
     """
     groups = materialize(document_link_components(tables["docs_rcvd_vtls"], tables["docs_rcvd_dedup_lnk"], settings))
-    occupied = sorted(r[0] for r in groups.select(group_slice("ComponentId", width)).distinct().collect())
-    return _backfill(spark, location, occupied,
+    slice_of = groups.select("DOCUMENT_ID", group_slice("ComponentId", width).alias(SLICE))
+    return _backfill(spark, location, slice_stamps([tables[name].join(slice_of, "DOCUMENT_ID") for name in SLICED]),
                      lambda wave: group_sliced_extract(tables, groups, wave, width, settings), slices_per_job)

@@ -13,9 +13,7 @@ Two read forms give the current contents:
   batch, found with a per-group hash aggregate and a semi join, so a group with
   a large share of the rows is never gathered into one window partition.
 
-Writes cost the size of the change, not of the table. `compact` writes the
-current contents as one new batch, after which readers only need that batch
-and the ones that follow it.
+Writes cost the size of the change, not of the table.
 """
 
 from __future__ import annotations
@@ -86,16 +84,3 @@ def current_by_group(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = changes.join(newest, [*keys, BATCH], "left_semi")
     return rows.where(~F.col(DELETED)).drop(DELETED, BATCH)
 
-
-def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
-            grouped: bool = False) -> int:
-    """Write the current contents as one new batch; returns its number.
-
-    Readers then only need batches from the returned one on, so the caller can
-    archive older partitions; nothing is removed here.
-    """
-    changes = read_changes(spark, path, schema)
-    current = current_by_group(changes, keys) if grouped else current_by_key(changes, keys)
-    batch = last_batch(spark, path, schema) + 1
-    write_batch(current, path, batch)
-    return batch

@@ -58,15 +58,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small intermediate results that several later joins read (the
     cohort), so they are computed once, their size is known, and a lost
-    executor does not force recomputing them. On a cluster without a checkpoint folder
-    the plan is returned unchanged and Spark recomputes it where needed.
+    executor does not force recomputing them. Without a checkpoint folder the
+    copy goes to the store folder; on a cluster with neither this is an error.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        if not spark.sparkContext.master.startswith("local"):
-            return df
-        folder = f"{store_root(spark)}/checkpoints"
+    folder = checkpoint_dir(spark) or f"{store_root(spark)}/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

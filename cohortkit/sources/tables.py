@@ -9,7 +9,8 @@ rows through the same code.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -86,11 +87,22 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
+def stored_schemas(spark: SparkSession, path: str) -> Iterator[StructType]:
+    """The schema of each Parquet file of a table, read from the files' footers several at a time."""
+    fs, hpath = _file_system(spark, path)
+    files = [path]
+    if fs.getFileStatus(hpath).isDirectory():
+        names = [c.getPath().getName() for c in fs.listStatus(hpath) if c.isFile()]
+        files = [f"{path}/{n}" for n in names if n[0] not in "._"] or [path]
+    with ThreadPool(min(16, len(files))) as pool:
+        yield from pool.map(lambda file: spark.read.parquet(file).schema, files)
+
+
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one table from `root` with its declared schema.
 
-    With `verify`, the Parquet footer schema is compared first (a metadata read,
-    no data scan) and a mismatch fails the run. A path already checked is
+    With `verify`, the footer schema of every part file is compared first (a
+    metadata read, no data scan) and a mismatch fails the run. A path already checked is
     checked again only when its modification time or size (for a folder, the
     listing of its files) has changed since.
     """
@@ -99,7 +111,8 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     if verify:
         stamp = _fingerprint(spark, path)
         if _CHECKED.get((name, path)) != stamp:
-            check_schema(name, spark.read.parquet(path).schema, declared)
+            for found in stored_schemas(spark, path):
+                check_schema(name, found, declared)
             _CHECKED[(name, path)] = stamp
     return spark.read.schema(declared).parquet(path)
 

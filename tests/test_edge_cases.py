@@ -246,3 +246,16 @@ def test_frailty_trend_skips_unparseable_entries(spark):
     assert (row["PatientDurableKey"], row["FirstDate"], row["FirstScore"], row["LatestDate"], row["LatestScore"],
             row["Entries"]) == (7, dt.date(2022, 1, 1), 0.10, dt.date(2024, 1, 1), 0.30, 3)
     assert abs(row["Change"] - 0.20) < 1e-12
+
+
+def test_stale_days_do_not_depend_on_the_session_time_zone(spark):
+    # Half a year apart, with a change to summer time in between.
+    lines = spark.sql("SELECT 1L DOCUMENT_ID, id LINE, 5L VTL_REF_ID, "
+                      "IF(id = 0, TIMESTAMP_NTZ'2021-01-10 00:30:00', TIMESTAMP_NTZ'2022-07-10 00:30:00') VTL_DATETIME FROM range(2)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r.DaysBefore for r in flowsheet.stale_readings(lines).collect()] == [546]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -127,3 +127,8 @@ def test_models_cover_every_row_of_the_odd_tables(spark, odd):
 def features_of(spark, root):
     from cohortkit.plans import features
     return features.cohort_features(Tables.open(spark, root))
+
+
+def test_versions_of_one_person_are_on_one_side_of_the_split(spark, sf001):
+    rows = frailty_score_model(Tables.open(spark, sf001)).where("DurableKey IS NOT NULL AND ObservedScore IS NOT NULL")
+    assert rows.groupBy("DurableKey").agg(F.countDistinct("Split").alias("n")).where("n > 1").isEmpty()

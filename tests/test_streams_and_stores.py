@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -133,6 +134,22 @@ def test_backfill_resumes_after_finished_slices(spark, sf0001):
     assert bag(result.collect()) == want
 
 
+@pytest.mark.parametrize("backfill", [backfill_by_slices, backfill_by_groups])
+def test_backfill_takes_up_rows_that_arrive_in_finished_slices(spark, sf0001, monkeypatch, backfill):
+    tables, late = Tables.open(spark, sf0001), Tables.open(spark, sf0001)
+    for name in stored_tables.SLICED:
+        late = late.with_frame(name, tables[name].where("DOCUMENT_ID % 3 <> 0"))
+    location, fresh = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    before = backfill(spark, late, location).count()
+    result = bag(backfill(spark, tables, location).collect())
+    assert sum(result.values()) > before
+    assert result == bag(backfill(spark, tables, fresh).collect())
+    # Nothing has changed, so nothing is built.
+    builds = os.listdir(f"{location}/builds")
+    assert bag(backfill(spark, tables, location).collect()) == result
+    assert os.listdir(f"{location}/builds") == builds
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_group_backfill_adds_up_to_the_full_extraction(spark, request, monkeypatch, folder):
     root = request.getfixturevalue(folder)
