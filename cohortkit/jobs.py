@@ -332,7 +332,7 @@ def followup_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and follow-up visits of one cohort, selected once and checkpointed."""
     t = _tables(spark, data_dir)
     summary = materialize(diagnoses.diagnosis_summary(_events(t), DEFAULT_COHORT.min_accounts))
-    cohort_rows = features.cohort_features_from_summary(t, summary)
+    cohort_rows = features.cohort_features_from_summary(t, summary, with_frailty=False)
     followups = visits.cohort_visits(t["encounter_fact"], summary.select("PatientKey"))
     return models.followup_visit_model(cohort_rows, followups)
 

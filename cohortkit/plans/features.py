@@ -256,8 +256,11 @@ def _restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None
 
 
 def cohort_features_from_summary(tables: Tables, summary: DataFrame,
-                                 settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
-    """The feature table for the patients of a diagnosis summary (PatientKey, FirstBillingDate, ICD_Codes)."""
+                                 settings: CohortSettings = DEFAULT_COHORT, with_frailty: bool = True) -> DataFrame:
+    """The feature table for the patients of a diagnosis summary (PatientKey, FirstBillingDate, ICD_Codes).
+
+    Without `with_frailty` the frailty entries are not read, and their columns are left out.
+    """
     s = settings
     summary = materialize(summary)
     small = summary.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
@@ -271,25 +274,27 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
     meds = medication_flags(_restrict(tables["medication_order_fact"], summary, "PatientKey", small), s)
     procs = procedure_history(_restrict(tables["procedure_fact"], summary, "PatientKey", small), s)
 
-    durable = base.select(F.col("DurableKey").alias("PatientDurableKey")).where(
-        F.col("PatientDurableKey").isNotNull()
-    )
-    values = _restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey", small)
-    frailty = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
-
     joined = (
         base.join(vitals, "PatientKey", "left")
         .join(deprivation, "PatientKey", "left")
         .join(meds, "PatientKey", "left")
         .join(procs, "PatientKey", "left")
-        .join(frailty, F.col("DurableKey") == F.col("PatientDurableKey"), "left")
     )
+    scores = []
+    if with_frailty:
+        durable = base.select(F.col("DurableKey").alias("PatientDurableKey")).where(
+            F.col("PatientDurableKey").isNotNull()
+        )
+        values = _restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey", small)
+        frailty = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
+        joined = joined.join(frailty, F.col("DurableKey") == F.col("PatientDurableKey"), "left")
+        scores = [F.col("Score").alias("eFI_Score"), F.col("Percentile").alias("eFI_Percentile")]
     return joined.select(
         "PatientKey", "DurableKey", "PrimaryMRN", F.col("AgeInYears").alias("Age"), "BirthDate", "Sex",
         "Ethnicity", "FirstRace", "SecondRace", "ThirdRace", "FourthRace", "FifthRace", "MultiRacial",
         "WeightInKg", "HeightInCentimeters", "BodyMassIndex", "HighestLevelOfEducation", "SmokingStatus",
         "NationalPercentileRank", "StateDecileRank",
-        F.col("Score").alias("eFI_Score"), F.col("Percentile").alias("eFI_Percentile"),
+        *scores,
         "FirstBillingDate", "ICD_Codes",
         *[name for name, _ in s.medication_classes],
         "CTChestPerformed", "CTChestDate", "PFTPerformed", "PFTDate",
