@@ -29,3 +29,16 @@ def is_valid_date_key(c: str | Column) -> Column:
 def month_of(c: str | Column) -> Column:
     """yyyyMM of a yyyyMMdd key."""
     return F.floor(_col(c) / 100).cast("int")
+
+
+def date_of(c: str | Column) -> Column:
+    """The calendar day of a yyyyMMdd key; NULL when the key is NULL or no real day."""
+    k = _col(c)
+    day = F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
+    return F.when(k.isNotNull() & is_valid_date_key(k), day)
+
+
+def key_of(c: str | Column) -> Column:
+    """The yyyyMMdd key of a calendar day."""
+    d = _col(c)
+    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)

@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import (
     audits,
+    controls,
     diagnoses,
     document_links,
     features,
     flowsheet,
+    followup,
     models,
     sketches,
+    stays,
     stored_tables,
     visits,
 )
-from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET
+from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET, CohortSettings
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import materialize, output_path, publish, run_location
 from cohortkit.sources.tables import Tables
@@ -84,6 +87,16 @@ def account_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.account_code_lists(_tables(spark, data_dir))
 
 
+def cohort_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other diagnoses are more common in the cohort than among other billed patients."""
+    return diagnoses.cohort_comorbidities(_tables(spark, data_dir))
+
+
+def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A comparison patient of the same sex and age for each cohort patient."""
+    return controls.matched_controls(_tables(spark, data_dir))
+
+
 def code_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.code_variant_audit(_tables(spark, data_dir), DEFAULT_COHORT.codes)
 
@@ -204,6 +217,19 @@ def followup_visit_type_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return visits.followup_visit_type_summary(_cohort_visits(spark, data_dir))
 
 
+def followup_by_frailty(spark: SparkSession, data_dir: str,
+                        settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """How often cohort patients of each frailty level return, for the codes and dates of `settings`."""
+    return followup.followup_by_frailty(_tables(spark, data_dir), settings)
+
+
+def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hospital stay, and whether the patient was back within 30 days."""
+    t = _tables(spark, data_dir)
+    return stays.hospital_readmissions(
+        t["encounter_fact"], diagnoses.qualified_cohort(_events(t), DEFAULT_COHORT.min_accounts))
+
+
 # ---------------------------------------------------------------- flowsheet
 
 def _median_slice(df: DataFrame) -> tuple[int, int | None]:
@@ -308,6 +334,11 @@ def latest_measure_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.latest_measure_per_patient(_extract(spark, data_dir))
 
 
+def patient_daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median of each vital sign per outside patient and day, for analysis."""
+    return flowsheet.patient_daily_vitals(_tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate reports
 
 def approx_distinct_patients_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:

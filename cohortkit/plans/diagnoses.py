@@ -23,6 +23,7 @@ from cohortkit.functions.dates import month_of
 from cohortkit.functions.text import clean_code, sorted_join
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.settings import DEFAULT_COHORT, CohortSettings
+from cohortkit.sources.stores import materialize
 from cohortkit.sources.tables import Tables
 
 EVENT_COLUMNS = ["BillingAccountKey", "PatientKey", "PrimaryEncounterKey", "CodingDateKey", "ICD_Code"]
@@ -215,6 +216,40 @@ def account_code_lists(tables: Tables, settings: CohortSettings = DEFAULT_COHORT
     )
 
 
+def cohort_comorbidities(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Per code of the code system: how many cohort patients and other billed patients have it, and their shares.
+
+    Only accounts of known patients in the coding window count. A share of an
+    empty group is NULL. Accounts are reduced to distinct (patient,
+    combination) pairs before they meet the bridge, and the codes to distinct
+    (patient, code) pairs before they are counted. A combination that codes
+    very many patients is a skewed key of a join between two plain shuffles,
+    which adaptive execution splits.
+    """
+    s = settings
+    cohort = materialize(qualified_cohort(diagnosis_events(tables, s), s.min_accounts))
+    billed = tables["billing_account_fact"].where(
+        F.col("CodingDateKey").between(s.window_start, s.window_end) & F.col("PatientKey").isNotNull()
+    )
+    members = cohort.count()
+    others = billed.select("PatientKey").distinct().count() - members
+    combos = tables["diagnosis_bridge"].join(
+        broadcast_if_small(code_terms(tables, s.code_system)), "DiagnosisKey"
+    ).select("DiagnosisComboKey", "Code")
+    coded = billed.where(F.col("DiagnosisComboKey").isNotNull()).select("PatientKey", "DiagnosisComboKey").distinct()
+    patient_codes = coded.join(combos, "DiagnosisComboKey").select("PatientKey", "Code").distinct()
+    tagged = patient_codes.join(cohort.withColumn("Member", F.lit(1)), "PatientKey", "left")
+    counts = tagged.groupBy("Code").agg(
+        F.count("Member").alias("CohortPatients"), F.count(F.when(F.col("Member").isNull(), 1)).alias("OtherPatients")
+    )
+    shares = counts.select(
+        "*",
+        F.try_divide(F.col("CohortPatients").cast("double"), F.lit(members)).alias("CohortShare"),
+        F.try_divide(F.col("OtherPatients").cast("double"), F.lit(others)).alias("OtherShare"),
+    )
+    return shares.withColumn("ShareRatio", F.try_divide("CohortShare", "OtherShare"))
+
+
 def code_variant_audit(tables: Tables, targets=("F41.0",)) -> DataFrame:
     """Terminology values equal to a target code only after cleanup, with the accounts they code.
 

@@ -255,6 +255,18 @@ def _restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None
     return facts.join(F.broadcast(keys) if small else keys, key, "left_semi")
 
 
+def frailty_of(tables: Tables, cohort: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Cohort patients with a recorded age and the score text of their frailty entry (NULL without one)."""
+    s = settings
+    patients = _restrict(tables["patient_dim"].where(F.col("AgeInYears").isNotNull()), cohort, "PatientKey").select(
+        "PatientKey", F.col("DurableKey").alias("PatientDurableKey")
+    )
+    durable = patients.where(F.col("PatientDurableKey").isNotNull())
+    values = _restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
+    scores = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
+    return patients.join(scores, "PatientDurableKey", "left").select("PatientKey", "Score")
+
+
 def cohort_features_from_summary(tables: Tables, summary: DataFrame,
                                  settings: CohortSettings = DEFAULT_COHORT, with_frailty: bool = True) -> DataFrame:
     """The feature table for the patients of a diagnosis summary (PatientKey, FirstBillingDate, ICD_Codes).

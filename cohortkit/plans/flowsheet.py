@@ -137,17 +137,22 @@ def converted_vitals_wide(lines: DataFrame) -> DataFrame:
     )
 
 
+def implausible(weight_max_kg=500, temp_max_c=45, temp_min_c=25) -> dict[str, Column]:
+    """Measure -> whether its stored value lies outside a plausible range (strict bounds, NULL for no value)."""
+    return {
+        "WEIGHT": F.col("VTL_WEIGHT") > weight_max_kg,
+        "TEMP": (F.col("VTL_TEMP") > temp_max_c) | (F.col("VTL_TEMP") < temp_min_c),
+    }
+
+
 def implausible_vitals(lines: DataFrame, weight_max_kg=500, temp_max_c=45, temp_min_c=25) -> DataFrame:
-    """Weights and temperatures outside a plausible range (strict bounds), one row per flag."""
-    checks = F.array(
-        F.when(F.col("VTL_WEIGHT") > weight_max_kg,
-               F.struct(F.lit("WEIGHT").alias("Measure"), F.col("VTL_WEIGHT").alias("RawValue"))),
-        F.when((F.col("VTL_TEMP") > temp_max_c) | (F.col("VTL_TEMP") < temp_min_c),
-               F.struct(F.lit("TEMP").alias("Measure"), F.col("VTL_TEMP").alias("RawValue"))),
-    )
-    flagged = lines.where(
-        (F.col("VTL_WEIGHT") > weight_max_kg) | (F.col("VTL_TEMP") > temp_max_c) | (F.col("VTL_TEMP") < temp_min_c)
-    ).select("DOCUMENT_ID", "LINE", "VTL_REF_ID", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("f"))
+    """Weights and temperatures outside a plausible range, one row per flag."""
+    outside = implausible(weight_max_kg, temp_max_c, temp_min_c)
+    checks = F.array(*[
+        F.when(test, F.struct(F.lit(measure).alias("Measure"), F.col(f"VTL_{measure}").alias("RawValue")))
+        for measure, test in outside.items()
+    ])
+    flagged = lines.where(outside["WEIGHT"] | outside["TEMP"]).select("DOCUMENT_ID", "LINE", "VTL_REF_ID", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("f"))
     return flagged.select("DOCUMENT_ID", "LINE", "VTL_REF_ID", "f.Measure", "f.RawValue")
 
 
@@ -411,3 +416,43 @@ def latest_measure_per_patient(extract: DataFrame) -> DataFrame:
     rows = extract.where(F.col("PATIENTID").isNotNull() & F.col("TAKENDATE").isNotNull())
     latest = latest_per_group(rows, ["PATIENTID", "TYPEABBREVIATION"], LATEST_MEASURE_ORDER)
     return latest.select("PATIENTID", "TYPEABBREVIATION", "TAKENDATE", "VALUE", "NUMERICVALUE")
+
+
+# ---------------------------------------------------------------- daily vitals
+
+def plausible_lines(lines: DataFrame) -> DataFrame:
+    """The lines with every implausible weight and temperature set to NULL."""
+    return lines.withColumns({
+        f"VTL_{measure}": F.when(~F.coalesce(test, F.lit(False)), F.col(f"VTL_{measure}"))
+        for measure, test in implausible().items()
+    })
+
+
+def patient_daily_vitals(tables: Tables, settings: FlowsheetSettings = DEFAULT_FLOWSHEET) -> DataFrame:
+    """Per outside patient and day taken: readings and the median of each vital sign.
+
+    Implausible weights and temperatures, incomplete blood pressures and
+    repeats of a row are left out; a sign without values that day is NULL. The
+    exact median is kept as counts per distinct value and combined map-side,
+    so a patient with very many readings is never gathered row by row.
+    """
+    rows = flowsheet_extract(tables.with_frame("docs_rcvd_vtls", plausible_lines(tables["docs_rcvd_vtls"])), settings)
+    rows = rows.where(
+        F.col("PATIENTID").isNotNull() & F.col("TAKENDATE").isNotNull() & (F.col("COMMENT") != "Incomplete")
+    )
+    # The columns left out here follow from the ones that are compared.
+    kept = rows.select("NUMERICBASEID", "CONTACTDATEREAL", "LINE", "TYPEABBREVIATION", "PATIENTID", "TAKENDATE",
+                       "SOURCEID", "VALUE").distinct()
+    sign = F.col("TYPEABBREVIATION")
+
+    def median(measure: str, value: Column, name: str | None = None) -> Column:
+        return F.median(F.when(sign == measure, value.cast("double"))).alias(name or measure)
+
+    number, halves = F.col("VALUE"), F.split("VALUE", "/")
+    return kept.groupBy("PATIENTID", F.to_date("TAKENDATE").alias("TakenDay")).agg(
+        F.count(F.lit(1)).alias("Readings"),
+        *[median(m, number) for m in ("BMI", "HEIGHT", "WEIGHT", "CIRCUMF", "PULSE")],
+        median("BP", halves[0], "SYSTOLIC"),
+        median("BP", F.get(halves, 1), "DIASTOLIC"),
+        *[median(m, number) for m in ("TEMP", "RESP", "SPO2")],
+    )

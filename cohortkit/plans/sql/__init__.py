@@ -9,18 +9,14 @@ of its job.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The SQL text stating the result of job `name`.
-
-    `@resolved_sources` stands for the shared statement that gives each reading
-    in `kept_links` its source.
-    """
-    folder = resources.files(__package__)
-    text = folder.joinpath(f"{name}.sql").read_text()
-    return text.replace("@resolved_sources", folder.joinpath("_resolved_sources.sql").read_text())
+    """The SQL text stating the result of job `name`; `@other` in a file stands for the text of `other`."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"@(\w+)", lambda reference: statement(reference[1]), text)
 
 
 def available() -> list[str]:

@@ -18,7 +18,7 @@ kept_links AS (
   FROM docs_rcvd_dedup_lnk
   WHERE LOG_LNK_DDUP_REFIDS IS NOT NULL AND LOG_LNK_DATA_TYPE_C IN (7)
 ),
-prov AS (@resolved_sources),
+prov AS (@_resolved_sources),
 status AS (
   SELECT c.DOCUMENT_ID, c.LINE, c.VTL_REF_ID, c.VTL_DATETIME, (CASE WHEN BMI IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN HEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN WEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN CIRCUMF IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN PULSE IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN BP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN TEMP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN RESP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN SPO2 IS NOT NULL THEN 1 ELSE 0 END) AS Measures,
          CASE WHEN (CASE WHEN BMI IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN HEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN WEIGHT IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN CIRCUMF IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN PULSE IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN BP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN TEMP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN RESP IS NOT NULL THEN 1 ELSE 0 END) + (CASE WHEN SPO2 IS NOT NULL THEN 1 ELSE 0 END) = 0 THEN 'no measure'

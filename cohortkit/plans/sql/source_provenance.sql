@@ -3,5 +3,5 @@ WITH kept_links AS (
   FROM docs_rcvd_dedup_lnk
   WHERE LOG_LNK_DDUP_REFIDS IS NOT NULL AND LOG_LNK_DATA_TYPE_C IN (7)
 ),
-prov AS (@resolved_sources)
+prov AS (@_resolved_sources)
 SELECT LOG_LNK_DDUP_REFIDS, SOURCEID, CAST(SOURCEIDTYPE AS INTEGER) AS SOURCEIDTYPE FROM prov
