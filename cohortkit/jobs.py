@@ -24,6 +24,7 @@ from cohortkit.plans import (
     features,
     flowsheet,
     followup,
+    history,
     models,
     sketches,
     stays,
@@ -177,6 +178,11 @@ def cohort_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.cohort_features(_tables(spark, data_dir), settings)
 
 
+def cohort_features_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as of each month end of the study, for trends."""
+    return history.cohort_features_history(_tables(spark, data_dir))
+
+
 def code_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = DEFAULT_COHORT.with_(codes=("F41.0", "F41.1"))
     return features.cohort_features(_tables(spark, data_dir), settings)

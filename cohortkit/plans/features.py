@@ -17,7 +17,7 @@ partitioning; the durable-key frailty join comes last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import (
@@ -75,7 +75,7 @@ def cohort_vitals_as_of(tables: Tables, as_of: int = DEFAULT_COHORT.cutoff,
                         settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Every qualified patient with the measurements of their last visit on or before `as_of`."""
     cohort = materialize(qualified_cohort(diagnosis_events(tables, settings), settings.min_accounts))
-    encounters = _restrict(tables["encounter_fact"], cohort, "PatientKey")
+    encounters = restrict(tables["encounter_fact"], cohort, "PatientKey")
     vitals = latest_vitals(encounters, as_of)
     return cohort.join(vitals, "PatientKey", "left").select(
         "PatientKey", "EncounterDateKey", "WeightInGrams", "HeightInCentimeters", "BodyMassIndex", "WeightInKg"
@@ -247,7 +247,7 @@ def latest_procedure_per_category(procedures: DataFrame, settings: CohortSetting
 
 # ---------------------------------------------------------------- assembly
 
-def _restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None = None) -> DataFrame:
+def restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None = None) -> DataFrame:
     """Facts of cohort members only, via a semi join on the key; a cohort within the bound is broadcast."""
     if small is None:
         small = members.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
@@ -258,15 +258,30 @@ def _restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None
 def frailty_of(tables: Tables, cohort: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Cohort patients with a recorded age and the score text of their frailty entry (NULL without one)."""
     s = settings
-    patients = _restrict(tables["patient_dim"].where(F.col("AgeInYears").isNotNull()), cohort, "PatientKey").select(
+    patients = restrict(tables["patient_dim"].where(F.col("AgeInYears").isNotNull()), cohort, "PatientKey").select(
         "PatientKey", F.col("DurableKey").alias("PatientDurableKey")
     )
     durable = patients.where(F.col("PatientDurableKey").isNotNull())
-    values = _restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
+    values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
     scores = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
     return patients.join(scores, "PatientDurableKey", "left").select("PatientKey", "Score")
 
 
+def feature_columns(settings: CohortSettings = DEFAULT_COHORT, with_frailty: bool = True) -> list[str | Column]:
+    """The columns of the feature table, in order, from the joined features of a patient."""
+    scores = [F.col("Score").alias("eFI_Score"), F.col("Percentile").alias("eFI_Percentile")] if with_frailty else []
+    return [
+        "PatientKey", "DurableKey", "PrimaryMRN", F.col("AgeInYears").alias("Age"), "BirthDate", "Sex",
+        "Ethnicity", "FirstRace", "SecondRace", "ThirdRace", "FourthRace", "FifthRace", "MultiRacial",
+        "WeightInKg", "HeightInCentimeters", "BodyMassIndex", "HighestLevelOfEducation", "SmokingStatus",
+        "NationalPercentileRank", "StateDecileRank",
+        *scores,
+        "FirstBillingDate", "ICD_Codes",
+        *[name for name, _ in settings.medication_classes],
+        "CTChestPerformed", "CTChestDate", "PFTPerformed", "PFTDate",
+    ]
+
+
 def cohort_features_from_summary(tables: Tables, summary: DataFrame,
                                  settings: CohortSettings = DEFAULT_COHORT, with_frailty: bool = True) -> DataFrame:
     """The feature table for the patients of a diagnosis summary (PatientKey, FirstBillingDate, ICD_Codes).
@@ -278,13 +293,13 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
     small = summary.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     patients = tables["patient_dim"].where(F.col("AgeInYears").isNotNull())
     # Only keys are broadcast: the summary's code lists have no length limit.
-    base = _restrict(patients, summary, "PatientKey", small).join(summary, "PatientKey")
+    base = restrict(patients, summary, "PatientKey", small).join(summary, "PatientKey")
 
-    vitals = latest_vitals(_restrict(tables["encounter_fact"], summary, "PatientKey", small), s.cutoff)
-    deprivation = area_deprivation(_restrict(tables["patient_dim"], summary, "PatientKey", small),
+    vitals = latest_vitals(restrict(tables["encounter_fact"], summary, "PatientKey", small), s.cutoff)
+    deprivation = area_deprivation(restrict(tables["patient_dim"], summary, "PatientKey", small),
                                    tables["area_deprivation_index_fact"])
-    meds = medication_flags(_restrict(tables["medication_order_fact"], summary, "PatientKey", small), s)
-    procs = procedure_history(_restrict(tables["procedure_fact"], summary, "PatientKey", small), s)
+    meds = medication_flags(restrict(tables["medication_order_fact"], summary, "PatientKey", small), s)
+    procs = procedure_history(restrict(tables["procedure_fact"], summary, "PatientKey", small), s)
 
     joined = (
         base.join(vitals, "PatientKey", "left")
@@ -292,25 +307,14 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
         .join(meds, "PatientKey", "left")
         .join(procs, "PatientKey", "left")
     )
-    scores = []
     if with_frailty:
         durable = base.select(F.col("DurableKey").alias("PatientDurableKey")).where(
             F.col("PatientDurableKey").isNotNull()
         )
-        values = _restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey", small)
+        values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey", small)
         frailty = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
         joined = joined.join(frailty, F.col("DurableKey") == F.col("PatientDurableKey"), "left")
-        scores = [F.col("Score").alias("eFI_Score"), F.col("Percentile").alias("eFI_Percentile")]
-    return joined.select(
-        "PatientKey", "DurableKey", "PrimaryMRN", F.col("AgeInYears").alias("Age"), "BirthDate", "Sex",
-        "Ethnicity", "FirstRace", "SecondRace", "ThirdRace", "FourthRace", "FifthRace", "MultiRacial",
-        "WeightInKg", "HeightInCentimeters", "BodyMassIndex", "HighestLevelOfEducation", "SmokingStatus",
-        "NationalPercentileRank", "StateDecileRank",
-        *scores,
-        "FirstBillingDate", "ICD_Codes",
-        *[name for name, _ in s.medication_classes],
-        "CTChestPerformed", "CTChestDate", "PFTPerformed", "PFTDate",
-    )
+    return joined.select(*feature_columns(s, with_frailty))
 
 
 def cohort_features(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
