@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the source
-tables and returns the job's result as a DataFrame, with the study defaults.
+tables (or `catalog:<database>`) and returns the job's result as a DataFrame, with the study
+defaults. Cohort jobs take other `settings`, slice jobs the `bounds` of a slice.
 
 These are the entry points a scheduler or the command line calls; the
 functions in `cohortkit.plans` are the composable DataFrame transformations
@@ -32,6 +33,7 @@ from cohortkit.plans import (
     visits,
 )
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET, CohortSettings
+from cohortkit.sources import catalog
 from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import materialize, output_path, publish, run_location
 from cohortkit.sources.tables import Tables
@@ -47,25 +49,33 @@ def _events(t: Tables, settings=DEFAULT_COHORT) -> DataFrame:
     return diagnoses.diagnosis_events(t, settings)
 
 
-def _published(spark: SparkSession, job: str, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Write `rows` as the new run of `job`'s result table and return that run."""
-    return publish(rows, output_path(spark, job, data_dir))
+def _published(spark: SparkSession, job: str, data_dir: str, rows: DataFrame,
+               settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Write `rows` as the new run of `job`'s result table and return that run.
+
+    Other settings than the study's have a table of their own.
+    """
+    source = data_dir if settings == DEFAULT_COHORT else f"{data_dir} {settings}"
+    return publish(rows, output_path(spark, job, source))
 
 
 # ---------------------------------------------------------------- cohort selection
 
-def diagnosis_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(_tables(spark, data_dir))
+def diagnosis_events(spark: SparkSession, data_dir: str,
+                     settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    return _events(_tables(spark, data_dir), settings)
 
 
-def qualified_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualified_cohort(spark: SparkSession, data_dir: str,
+                     settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """The eligible-patient list, written as a table that the visit job reads."""
-    cohort = diagnoses.qualified_cohort(_events(_tables(spark, data_dir)), DEFAULT_COHORT.min_accounts)
-    return _published(spark, "qualified_cohort", data_dir, cohort)
+    cohort = diagnoses.qualified_cohort(_events(_tables(spark, data_dir), settings), settings.min_accounts)
+    return _published(spark, "qualified_cohort", data_dir, cohort, settings)
 
 
-def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnoses.diagnosis_summary(_events(_tables(spark, data_dir)), DEFAULT_COHORT.min_accounts)
+def diagnosis_summary(spark: SparkSession, data_dir: str,
+                      settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    return diagnoses.diagnosis_summary(_events(_tables(spark, data_dir), settings), settings.min_accounts)
 
 
 def single_account_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +98,16 @@ def account_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.account_code_lists(_tables(spark, data_dir))
 
 
-def cohort_comorbidities(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_comorbidities(spark: SparkSession, data_dir: str,
+                         settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Which other diagnoses are more common in the cohort than among other billed patients."""
-    return diagnoses.cohort_comorbidities(_tables(spark, data_dir))
+    return diagnoses.cohort_comorbidities(_tables(spark, data_dir), settings)
 
 
-def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_controls(spark: SparkSession, data_dir: str,
+                     settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """A comparison patient of the same sex and age for each cohort patient."""
-    return controls.matched_controls(_tables(spark, data_dir))
+    return controls.matched_controls(_tables(spark, data_dir), settings)
 
 
 def code_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,23 +176,27 @@ def latest_procedure_per_category(spark: SparkSession, data_dir: str) -> DataFra
     return features.latest_procedure_per_category(_tables(spark, data_dir)["procedure_fact"])
 
 
-def _cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.cohort_features(_tables(spark, data_dir))
+def _cohort_features(spark: SparkSession, data_dir: str,
+                     settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    return features.cohort_features(_tables(spark, data_dir), settings)
 
 
-def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_features(spark: SparkSession, data_dir: str,
+                    settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """The feature table, written as a new run that replaces the previous one."""
-    return _published(spark, "cohort_features", data_dir, _cohort_features(spark, data_dir))
+    return _published(spark, "cohort_features", data_dir, _cohort_features(spark, data_dir, settings), settings)
 
 
-def cohort_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = DEFAULT_COHORT.with_(frailty_cutoff=DEFAULT_COHORT.cutoff)
+def cohort_features_as_of(spark: SparkSession, data_dir: str,
+                          settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    settings = settings.with_(frailty_cutoff=settings.cutoff)
     return features.cohort_features(_tables(spark, data_dir), settings)
 
 
-def cohort_features_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_features_history(spark: SparkSession, data_dir: str,
+                            settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """The feature table as of each month end of the study, for trends."""
-    return history.cohort_features_history(_tables(spark, data_dir))
+    return history.cohort_features_history(_tables(spark, data_dir), settings)
 
 
 def code_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +224,12 @@ def _cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.cohort_visits(t["encounter_fact"], cohort)
 
 
-def cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_visits(spark: SparkSession, data_dir: str,
+                  settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Follow-up visits of the eligible-patient list that `qualified_cohort` writes, written as a table."""
-    eligible = qualified_cohort(spark, data_dir)
-    followups = visits.cohort_visits(_tables(spark, data_dir)["encounter_fact"], eligible)
-    return _published(spark, "cohort_visits", data_dir, followups)
+    eligible = qualified_cohort(spark, data_dir, settings)
+    followups = visits.cohort_visits(_tables(spark, data_dir)["encounter_fact"], eligible, settings)
+    return _published(spark, "cohort_visits", data_dir, followups, settings)
 
 
 def cohort_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,11 +246,12 @@ def followup_by_frailty(spark: SparkSession, data_dir: str,
     return followup.followup_by_frailty(_tables(spark, data_dir), settings)
 
 
-def hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_readmissions(spark: SparkSession, data_dir: str,
+                          settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Every hospital stay, and whether the patient was back within 30 days."""
     t = _tables(spark, data_dir)
     return stays.hospital_readmissions(
-        t["encounter_fact"], diagnoses.qualified_cohort(_events(t), DEFAULT_COHORT.min_accounts))
+        t["encounter_fact"], diagnoses.qualified_cohort(_events(t, settings), settings.min_accounts))
 
 
 # ---------------------------------------------------------------- flowsheet
@@ -243,9 +261,10 @@ def _median_slice(df: DataFrame) -> tuple[int, int | None]:
     return 0, kth_smallest_distinct(df, "DOCUMENT_ID")
 
 
-def vitals_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitals_key_range(spark: SparkSession, data_dir: str,
+                     bounds: tuple[int, int] | None = None) -> DataFrame:
     lines = _tables(spark, data_dir)["docs_rcvd_vtls"]
-    lower, upper = _median_slice(lines)
+    lower, upper = bounds or _median_slice(lines)
     return key_range_scan(lines, "DOCUMENT_ID", lower, upper)
 
 
@@ -276,9 +295,10 @@ def source_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet.source_provenance(_tables(spark, data_dir)["docs_rcvd_dedup_lnk"])
 
 
-def source_provenance_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_provenance_range(spark: SparkSession, data_dir: str,
+                            bounds: tuple[int, int] | None = None) -> DataFrame:
     links = _tables(spark, data_dir)["docs_rcvd_dedup_lnk"]
-    lower, upper = _median_slice(links)
+    lower, upper = bounds or _median_slice(links)
     return flowsheet.source_provenance(links, DEFAULT_FLOWSHEET.link_data_types, lower, upper)
 
 
@@ -295,9 +315,10 @@ def flowsheet_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, "flowsheet_extract", data_dir, _extract(spark, data_dir))
 
 
-def flowsheet_extract_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def flowsheet_extract_range(spark: SparkSession, data_dir: str,
+                            bounds: tuple[int, int] | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
-    lower, upper = _median_slice(t["docs_rcvd_vtls"])
+    lower, upper = bounds or _median_slice(t["docs_rcvd_vtls"])
     return flowsheet.flowsheet_extract(t, DEFAULT_FLOWSHEET.with_(lower=lower, upper=upper))
 
 
@@ -421,6 +442,11 @@ def invalid_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invalid_date_keys(_tables(spark, data_dir))
 
 
+def publish_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the source tables in the default catalog database, split by month or document range."""
+    return catalog.publish_source_tables(_tables(spark, data_dir), run_location(spark, "source_tables", data_dir))
+
+
 # ---------------------------------------------------------------- streams
 #
 # Each stream job drives its streaming query over what has arrived (the

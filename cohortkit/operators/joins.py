@@ -26,8 +26,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
         max_rows = BROADCAST_ROW_LIMIT
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def semi_join(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Rows of `df` whose `key` is in `members`; repeated members do not repeat rows."""
-    return df.join(members.select(key), key, "left_semi")

@@ -26,8 +26,6 @@ from cohortkit.settings import DEFAULT_COHORT, CohortSettings
 from cohortkit.sources.stores import materialize
 from cohortkit.sources.tables import Tables
 
-EVENT_COLUMNS = ["BillingAccountKey", "PatientKey", "PrimaryEncounterKey", "CodingDateKey", "ICD_Code"]
-
 
 def code_terms(tables: Tables, system: str, codes=None) -> DataFrame:
     """Terminology rows (DiagnosisKey, Code) of one code system, optionally limited to `codes`."""
@@ -96,26 +94,26 @@ def qualified_cohort(events: DataFrame, min_accounts: int = 2) -> DataFrame:
     ).select("PatientKey")
 
 
-def code_lists(events: DataFrame, key: str = "PatientKey", code: str = "ICD_Code") -> DataFrame:
-    """key -> every code of its rows, repeats kept, sorted, joined by ', '.
+def diagnosis_summary(events: DataFrame, min_accounts: int = 2) -> DataFrame:
+    """Per qualified patient: first coding date and the sorted list of event codes.
 
-    Counted per (key, code) first, so the list is built from a few
-    (code, count) pairs however many rows the key has.
+    Reads the events once: accounts with the same codes are counted together,
+    and the list is written out from those counts.
     """
-    counts = events.groupBy(key, code).agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy(key).agg(
-        sorted_join(F.collect_list(F.struct(F.col(code).alias("value"), F.col("n")))).alias("Codes")
+    accounts = events.where(F.col("PatientKey").isNotNull()).groupBy("PatientKey", "BillingAccountKey").agg(
+        F.min("CodingDateKey").alias("FirstDate"), F.array_sort(F.collect_list("ICD_Code")).alias("Codes")
     )
-
-
-def diagnosis_summary(events: DataFrame, min_accounts: int = 2) -> DataFrame:
-    """Per qualified patient: first coding date and the sorted list of event codes."""
-    per_patient = events_per_patient(events).where(
-        F.col("PatientKey").isNotNull() & (F.col("Accounts") >= min_accounts)
+    alike = accounts.groupBy("PatientKey", "Codes").agg(
+        F.min("FirstDate").alias("FirstDate"), F.count(F.lit(1)).alias("Accounts")
+    )
+    patients = alike.groupBy("PatientKey").agg(
+        F.min("FirstDate").alias("FirstBillingDate"), F.sum("Accounts").alias("Accounts"),
+        F.collect_list(F.struct("Codes", "Accounts")).alias("Lists"),
     )
-    codes = code_lists(events.where(F.col("PatientKey").isNotNull()))
-    return per_patient.join(codes, "PatientKey").select(
-        "PatientKey", "FirstBillingDate", F.col("Codes").alias("ICD_Codes")
+    codes = F.flatten(F.flatten(F.transform(
+        "Lists", lambda x: F.array_repeat(x.getField("Codes"), x.getField("Accounts").cast("int")))))
+    return patients.where(F.col("Accounts") >= min_accounts).select(
+        "PatientKey", "FirstBillingDate", F.concat_ws(", ", F.array_sort(codes)).alias("ICD_Codes")
     )
 
 

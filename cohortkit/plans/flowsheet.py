@@ -59,12 +59,6 @@ INCOMPLETE_BP = "*Unspecified"
 
 LINE_KEYS = ["DOCUMENT_ID", "CONTACT_DATE_REAL", "LINE", "VTL_REF_ID", "VTL_DATETIME"]
 
-EXTRACT_COLUMNS = [
-    "NUMERICBASEID", "CONTACTDATEREAL", "LINE", "TYPEABBREVIATION", "PATIENTID", "TAKENDATE",
-    "SOURCEID", "SOURCEIDTYPE", "FLOWSHEETROWIDTYPE", "FLOWSHEETROWID", "VALUE", "NUMERICVALUE",
-    "COMMENT",
-]
-
 
 # ---------------------------------------------------------------- measures
 

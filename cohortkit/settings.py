@@ -66,14 +66,4 @@ class FlowsheetSettings:
 DEFAULT_COHORT = CohortSettings()
 DEFAULT_FLOWSHEET = FlowsheetSettings()
 
-# Every field of the cohort feature table, in output order.
-FEATURE_COLUMNS: tuple[str, ...] = (
-    "PatientKey", "DurableKey", "PrimaryMRN", "Age", "BirthDate", "Sex", "Ethnicity",
-    "FirstRace", "SecondRace", "ThirdRace", "FourthRace", "FifthRace", "MultiRacial",
-    "WeightInKg", "HeightInCentimeters", "BodyMassIndex", "HighestLevelOfEducation",
-    "SmokingStatus", "NationalPercentileRank", "StateDecileRank", "eFI_Score",
-    "eFI_Percentile", "FirstBillingDate", "ICD_Codes", "LAMA", "LABA", "ICS",
-    "CTChestPerformed", "CTChestDate", "PFTPerformed", "PFTDate",
-)
-
 FLAG_COLUMNS: tuple[str, ...] = ("LAMA", "LABA", "ICS", "CTChestPerformed", "PFTPerformed")

@@ -9,6 +9,7 @@ rows through the same code.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping
 from multiprocessing.pool import ThreadPool
 
@@ -18,6 +19,11 @@ from pyspark.sql.types import StructType
 from cohortkit.sources.schemas import TABLE_NAMES, table_schema
 
 
+# A root that names a catalog database, and the column that published tables are split by.
+CATALOG = "catalog:"
+PARTITION = "Partition"
+
+
 class SchemaMismatchError(ValueError):
     """A stored table's column names or types differ from the declared schema."""
 
@@ -53,19 +59,25 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Modification time and size of a table path; for a folder, also of the files directly in it."""
+def _data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, modification time and size of each data file of a table, partition folders included."""
     fs, hpath = _file_system(spark, path)
-    status = fs.getFileStatus(hpath)
-    if not status.isDirectory():
-        return ("file", status.getModificationTime(), status.getLen())
-    children = [(c.getPath().getName(), c.getModificationTime(), c.getLen()) for c in fs.listStatus(hpath)]
-    return ("folder", status.getModificationTime(), tuple(sorted(children)))
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] not in "._":
+            found.append((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return sorted(found)
+
+
+def source_stamp(spark: SparkSession, root: str, name: str) -> str:
+    """A digest of the files that hold a table, which changes when any of them does."""
+    return hashlib.sha1(repr(_data_files(spark, table_path(root, name))).encode()).hexdigest()[:16]
 
 
 # Table paths whose stored schema was found equal to the declared one, with the
 # fingerprint they had then. A changed file or folder is checked again.
-_CHECKED: dict[tuple[str, str], tuple] = {}
+_CHECKED: dict[tuple[str, str], list] = {}
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -89,11 +101,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 def stored_schemas(spark: SparkSession, path: str) -> Iterator[StructType]:
     """The schema of each Parquet file of a table, read from the files' footers several at a time."""
-    fs, hpath = _file_system(spark, path)
-    files = [path]
-    if fs.getFileStatus(hpath).isDirectory():
-        names = [c.getPath().getName() for c in fs.listStatus(hpath) if c.isFile()]
-        files = [f"{path}/{n}" for n in names if n[0] not in "._"] or [path]
+    files = [file for file, _, _ in _data_files(spark, path)] or [path]
     with ThreadPool(min(16, len(files))) as pool:
         yield from pool.map(lambda file: spark.read.parquet(file).schema, files)
 
@@ -103,18 +111,23 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
 
     With `verify`, the footer schema of every part file is compared first (a
     metadata read, no data scan) and a mismatch fails the run. A path already checked is
-    checked again only when its modification time or size (for a folder, the
-    listing of its files) has changed since.
+    checked again only when the listing of its files has changed since. A folder
+    may be split into partition folders; their columns are not read. A root
+    `catalog:<database>` names the tables of a catalog database instead.
     """
-    path = table_path(root, name)
     declared = table_schema(name)
+    if root.startswith(CATALOG):
+        table = spark.table(f"{root.removeprefix(CATALOG)}.{name}").drop(PARTITION)
+        check_schema(name, table.schema, declared)
+        return table
+    path = table_path(root, name)
     if verify:
-        stamp = _fingerprint(spark, path)
+        stamp = _data_files(spark, path)
         if _CHECKED.get((name, path)) != stamp:
             for found in stored_schemas(spark, path):
                 check_schema(name, found, declared)
             _CHECKED[(name, path)] = stamp
-    return spark.read.schema(declared).parquet(path)
+    return spark.read.schema(declared).parquet(path).select(declared.names)
 
 
 class Tables(Mapping):

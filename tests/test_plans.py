@@ -5,25 +5,52 @@ from __future__ import annotations
 import pytest
 
 from cohortkit import jobs
+from cohortkit.plans import diagnoses, features, flowsheet, visits
+from cohortkit.sources.tables import Tables
 
-PLANNED = ["cohort_features", "flowsheet_extract", "cohort_visits", "latest_vitals", "frailty_score",
+# Jobs that write their result return a plan that reads it back, so their rows are planned here before the write.
+WRITTEN = {
+    "cohort_features": features.cohort_features,
+    "flowsheet_extract": flowsheet.flowsheet_extract,
+    "dropped_vitals_lines": flowsheet.dropped_vitals_lines,
+    "cohort_visits": lambda t: visits.cohort_visits(
+        t["encounter_fact"], diagnoses.qualified_cohort(diagnoses.diagnosis_events(t))),
+}
+PLANNED = ["latest_vitals", "frailty_score",
            "source_provenance", "measure_value_profile", "approx_distinct_patients_per_measure",
-           "vitals_key_range", "recent_visits", "cohort_size_per_code", "dropped_vitals_lines",
+           "vitals_key_range", "recent_visits", "cohort_size_per_code",
            "document_measure_counts", "unit_slip_model", "frailty_score_trend", "document_link_components",
-           "code_variant_audit", "stale_readings", "approx_measure_quantiles"]
+           "code_variant_audit", "stale_readings", "approx_measure_quantiles",
+           "cohort_comorbidities", "matched_controls", "hospital_readmissions", "followup_by_frailty",
+           "patient_daily_vitals", "cohort_features_history"]
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_no_python_udf_or_cartesian_product(spark, sf0001, name):
-    text = plan_text(getattr(jobs, name)(spark, sf0001))
+def check_plan(text, name):
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in text, f"{name} plans {banned}"
 
 
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_python_udf_or_cartesian_product(spark, sf0001, name):
+    check_plan(plan_text(getattr(jobs, name)(spark, sf0001)), name)
+
+
+@pytest.mark.parametrize("name", WRITTEN)
+def test_written_rows_have_no_python_udf_or_cartesian_product(spark, sf0001, name):
+    text = plan_text(WRITTEN[name](Tables.open(spark, sf0001)))
+    assert "Join" in text
+    check_plan(text, name)
+
+
+def test_summary_reads_accounts_and_bridge_once(spark, sf0001):
+    text = plan_text(jobs.diagnosis_summary(spark, sf0001))
+    assert text.count("ReadSchema") == 3  # accounts, bridge and terminology
+
+
 @pytest.mark.parametrize("name", ["latest_vitals", "frailty_score", "recent_visits"])
 def test_latest_rows_are_limited_before_the_shuffle(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
