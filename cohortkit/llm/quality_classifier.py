@@ -3,8 +3,13 @@
 Two zstandard dictionaries are built, one from texts labelled good and one from
 texts labelled bad. A text that compresses better with the good dictionary
 resembles the good texts. The difference between the two compressed sizes,
-divided by their sum, is turned into a probability by a logistic curve that is
-fitted on labelled texts the dictionaries have not seen.
+divided by the text's own size, is turned into a probability by a logistic curve
+that is fitted on labelled texts the dictionaries have not seen.
+
+The whole text is compressed in chunks of `CHUNK` bytes, each on its own.
+Otherwise the later parts of a text would be matched with its earlier parts
+rather than with the dictionaries, and a text that repeats itself would look
+the same to both.
 
 Only the model is fitted on a bounded sample (`TrainingLimits`); every row of
 the input is scored, over its whole text. Null and empty texts get the score
@@ -25,6 +30,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.samples import per_value, remainder
 
+CHUNK = 512
+
 
 @dataclass(frozen=True)
 class TrainingLimits:
@@ -45,11 +52,12 @@ class CompressionModel:
     slope: float = 0.0
 
     def differences(self, texts: list[bytes]) -> np.ndarray:
-        """(bad size - good size) / (bad size + good size) of each text."""
+        """(bad size - good size) / text size of each text; 0 for an empty one."""
         bad, good = (zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d))
                      if d else zstandard.ZstdCompressor(level=3) for d in (self.bad, self.good))
-        sizes = np.array([(len(bad.compress(t)), len(good.compress(t))) for t in texts], float).reshape(-1, 2)
-        return (sizes[:, 0] - sizes[:, 1]) / (sizes[:, 0] + sizes[:, 1])
+        saved = [sum(len(bad.compress(c)) - len(good.compress(c))
+                     for c in (t[i:i + CHUNK] for i in range(0, len(t), CHUNK))) / max(len(t), 1) for t in texts]
+        return np.array(saved, float)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * self.differences(texts), -30, 30)))
