@@ -17,7 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sentences of public licences and of the notices that refer to them, by identifier.
+#: Sentences of public licences and of the notices that refer to them, by identifier. Each is one sentence as
+#: SENTENCE_END splits them, so a notice with a colon or semicolon inside has several.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
@@ -32,12 +33,12 @@ SENTENCES = {
     "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-2-comply": "you may not use this file except in compliance with the License.",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                      "General Public License as published by the Free Software Foundation, either version 3 of the "
-                      "License, or (at your option) any later version.",
-    "gpl-2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                      "General Public License as published by the Free Software Foundation; either version 2 of the "
-                      "License, or (at your option) any later version.",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                 "the Free Software Foundation;",
+    "gpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                      "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "version-2-or-later": "either version 2 of the License, or (at your option) any later version.",
+    "version-3-or-later": "either version 3 of the License, or (at your option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                  "that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -63,7 +64,8 @@ RULES = [
     (["apache-2-header"], "Apache-2.0"),
     (["apache-2-notice"], "Apache-2.0"),
     (["gpl-3-or-later"], "GPL-3.0-or-later"),
-    (["gpl-2-or-later"], "GPL-2.0-or-later"),
+    (["gpl-terms", "version-3-or-later"], "GPL-3.0-or-later"),
+    (["gpl-terms", "version-2-or-later"], "GPL-2.0-or-later"),
     (["gpl-3-notice"], "GPL-3.0-only"),
     (["cc-by-4-notice"], "CC-BY-4.0"),
     (["cc-by-sa-4-notice"], "CC-BY-SA-4.0"),

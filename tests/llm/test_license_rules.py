@@ -19,6 +19,19 @@ def test_sequences_of_sentences_name_the_licence(spark):
     ]) == [["MIT"], ["Apache-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], ["MIT"], ["GPL-3.0-only", "CC-BY-NC-4.0"], [], [], []]
 
 
+def test_every_rule_is_found_from_its_own_text(spark):
+    texts = [" ".join(rules.SENTENCES[i] for i in own) for own, _ in rules.RULES]
+    assert found(spark, texts) == [[name] for _, name in rules.RULES]
+
+
+def test_file_headers_of_the_gpl(spark):
+    header = ("# Copyright (C) 2020 The Authors\n#\n# {} is free software{} you can redistribute it and/or modify\n# it under the terms "
+              "of the GNU General Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n"
+              "# (at your option) any later version.\n#\n# It is distributed in the hope that it will be useful.\n")
+    assert found(spark, [header.format("This program", ":", ",", 3), header.format("This program", ";", ";", 2), header.format("Tool", ";", ";", 3)]) \
+        == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["GPL-3.0-or-later"]]
+
+
 def test_every_licence_line_of_the_documents_is_found(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     named = {r.doc_id for r in documents.where("text rlike '(Licensed|Released|licensed) under'").select("doc_id").collect()}
