@@ -7,6 +7,12 @@ is a sequence of identifiers and the licence that it stands for. Rules are tried
 in order, and sentences that one has used are not available to later ones, so
 the three-clause licence comes before the two-clause one.
 
+Covered are the usual notices, file headers and full texts of these licences:
+MIT, ISC, 0BSD, BSD with two and three clauses, Zlib, Apache 2.0, BSL 1.0, GPL 2
+and 3, LGPL 2, 2.1 and 3, AGPL 3, MPL 1.1 and 2.0, EPL 1.0 and 2.0, the Unlicense,
+CC0 1.0 and the six Creative Commons licences 4.0; also "All rights reserved."
+Other licences, and notices in other words, are not found.
+
 All of it is one projection of built-in expressions: nothing is shuffled.
 """
 
@@ -47,11 +53,68 @@ SENTENCES = {
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
-    "cc-by-4-notice": "Licensed under CC BY 4.0.",
-    "cc-by-sa-4-notice": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-4-notice": "Licensed under CC BY-NC 4.0.",
+    "gpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                   "published by the Free Software Foundation.",
+    "version-2-only": "version 2 of the License.",
+    "version-3-only": "version 3 of the License.",
+    "version-2.1-or-later": "either version 2.1 of the License, or (at your option) any later version.",
+    "gpl-2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl-3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                  "by the Free Software Foundation;",
+    "lgpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                       "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                       "later version.",
+    "lgpl-2-terms": "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as "
+                    "published by the Free Software Foundation;",
+    "lgpl-2-title": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl-3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+                  "by the Free Software Foundation;",
+    "agpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                       "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                       "later version.",
+    "agpl-3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
+    "apache-2-title-address": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "mpl-1.1-header": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\");",
+    "epl-1-title": "Eclipse Public License - v 1.0",
+    "epl-1-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                    "v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2-title": "Eclipse Public License - v 2.0",
+    "epl-2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                    "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "bsl-1-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "bsl-1-header": "Distributed under the Boost Software License, Version 1.0.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                 "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                   "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                  "granted.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+                  "alter it and redistribute it freely, subject to the following restrictions:",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-waiver": "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+                  "related or neighboring rights to this work.",
+    "cc0-received": "You should have received a copy of the CC0 Public Domain Dedication along with this software.",
     "all-rights": "All rights reserved.",
 }
+#: The Creative Commons licences 4.0, by the letters of their short names.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for letters, title in CREATIVE_COMMONS.items():
+    SENTENCES |= {
+        f"cc-{letters.lower()}-4-notice": f"Licensed under CC {letters} 4.0.",
+        f"cc-{letters.lower()}-4-work": f"This work is licensed under a Creative Commons {title} 4.0 International License.",
+        f"cc-{letters.lower()}-4-work-2": f"This work is licensed under CC {letters} 4.0.",
+        f"cc-{letters.lower()}-4-title": f"Creative Commons {title} 4.0 International Public License",
+    }
 
 #: Sequences of sentences, and the licence (SPDX identifier) that each stands for. The first that fits goes first.
 RULES = [
@@ -63,13 +126,53 @@ RULES = [
     (["apache-2-header", "apache-2-comply"], "Apache-2.0"),
     (["apache-2-header"], "Apache-2.0"),
     (["apache-2-notice"], "Apache-2.0"),
+    (["apache-2-title"], "Apache-2.0"),
+    (["apache-2-title-address"], "Apache-2.0"),
+    # The full texts of these end with the notice for new programs, which says nothing about the text's own licence.
+    (["gpl-3-title", "gpl-3-or-later"], "GPL-3.0-only"),
+    (["gpl-2-title", "gpl-terms", "version-2-or-later"], "GPL-2.0-only"),
+    (["lgpl-2-title", "lgpl-2-terms", "version-2-or-later"], "LGPL-2.0-only"),
+    (["lgpl-2.1-title", "lgpl-terms", "version-2.1-or-later"], "LGPL-2.1-only"),
+    (["agpl-3-title", "agpl-3-or-later"], "AGPL-3.0-only"),
+    (["gpl-3-title"], "GPL-3.0-only"),
+    (["gpl-2-title"], "GPL-2.0-only"),
+    (["lgpl-2-title"], "LGPL-2.0-only"),
+    (["lgpl-2.1-title"], "LGPL-2.1-only"),
+    (["lgpl-3-title"], "LGPL-3.0-only"),
+    (["agpl-3-title"], "AGPL-3.0-only"),
     (["gpl-3-or-later"], "GPL-3.0-or-later"),
     (["gpl-terms", "version-3-or-later"], "GPL-3.0-or-later"),
     (["gpl-terms", "version-2-or-later"], "GPL-2.0-or-later"),
+    (["gpl-terms", "version-3-only"], "GPL-3.0-only"),
+    (["gpl-terms", "version-2-only"], "GPL-2.0-only"),
+    (["gpl-2-terms"], "GPL-2.0-only"),
     (["gpl-3-notice"], "GPL-3.0-only"),
-    (["cc-by-4-notice"], "CC-BY-4.0"),
-    (["cc-by-sa-4-notice"], "CC-BY-SA-4.0"),
-    (["cc-by-nc-4-notice"], "CC-BY-NC-4.0"),
+    (["lgpl-3-or-later"], "LGPL-3.0-or-later"),
+    (["lgpl-terms", "version-3-or-later"], "LGPL-3.0-or-later"),
+    (["lgpl-terms", "version-2.1-or-later"], "LGPL-2.1-or-later"),
+    (["lgpl-terms", "version-2-or-later"], "LGPL-2.0-or-later"),
+    (["lgpl-2-terms", "version-2-or-later"], "LGPL-2.0-or-later"),
+    (["agpl-3-or-later"], "AGPL-3.0-or-later"),
+    (["agpl-terms", "version-3-or-later"], "AGPL-3.0-or-later"),
+    (["mpl-2-header"], "MPL-2.0"),
+    (["mpl-2-title"], "MPL-2.0"),
+    (["mpl-1.1-header"], "MPL-1.1"),
+    (["epl-1-title"], "EPL-1.0"),
+    (["epl-1-header"], "EPL-1.0"),
+    (["epl-2-title"], "EPL-2.0"),
+    (["epl-2-header"], "EPL-2.0"),
+    (["bsl-1-title"], "BSL-1.0"),
+    (["bsl-1-header"], "BSL-1.0"),
+    (["isc-grant"], "ISC"),
+    (["isc-grant-2"], "ISC"),
+    (["0bsd-grant"], "0BSD"),
+    (["zlib-grant"], "Zlib"),
+    (["unlicense"], "Unlicense"),
+    (["cc0-title"], "CC0-1.0"),
+    (["cc0-waiver"], "CC0-1.0"),
+    (["cc0-received"], "CC0-1.0"),
+    *[([f"cc-{letters.lower()}-4-{kind}"], f"CC-{letters}-4.0")
+      for letters in CREATIVE_COMMONS for kind in ("notice", "work", "work-2", "title")],
     (["all-rights"], "LicenseRef-all-rights-reserved"),
 ]
 

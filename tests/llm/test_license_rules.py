@@ -20,7 +20,7 @@ def test_sequences_of_sentences_name_the_licence(spark):
 
 
 def test_every_rule_is_found_from_its_own_text(spark):
-    texts = [" ".join(rules.SENTENCES[i] for i in own) for own, _ in rules.RULES]
+    texts = ["\n\n".join(rules.SENTENCES[i] for i in own) for own, _ in rules.RULES]
     assert found(spark, texts) == [[name] for _, name in rules.RULES]
 
 
@@ -32,6 +32,21 @@ def test_file_headers_of_the_gpl(spark):
         == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["GPL-3.0-or-later"]]
 
 
+def test_notices_of_other_common_licences(spark):
+    gnu = ("This library is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\n"
+           "License as published by the Free Software Foundation{} either\nversion {} of the License, or (at your option) any later version.\n")
+    assert found(spark, [
+        gnu.format(";", "Lesser", ";", 2.1), gnu.format(":", "Affero", ",", 3),
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.\n",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright\n\n" + gnu.format(":", "", ",", 3),
+    ]) == [["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["MPL-2.0"], ["ISC"], ["CC0-1.0"], ["Unlicense"], ["GPL-3.0-only"]]
+
+
 def test_every_licence_line_of_the_documents_is_found(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     named = {r.doc_id for r in documents.where("text rlike '(Licensed|Released|licensed) under'").select("doc_id").collect()}
