@@ -3,8 +3,9 @@
 A page is often reached by several addresses: other schemes and hosts, tracking
 parameters, redirects, and copies that name a canonical address. `aliases`
 collects these links and connects them into groups. A rule decides the pages it
-fits. The others follow their group: they are blocked if a page of the group is
+fits. The others follow their group: they are blocked if an address of the group is
 blocked by a rule and none is allowed by one, so an explicit allow goes first.
+Addresses that are only named by a link count as well, whether or not they are pages here.
 
 Everything is built-in expressions, joins and aggregates. Links are few compared
 with pages, and groups are joined only where they block something.
@@ -73,30 +74,40 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Links (source, target) from each page's address to the one that it names as canonical or redirects to."""
     url, html = F.col("url"), F.col("html")
     named = F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)))
-    links = pages.where(html.rlike("(?i)canonical|refresh")).select("url", named.alias("to"))
+    links = pages.where(html.rlike("(?i)canonical|refresh")).select("url", named.alias("to")).where("to <> ''")
     to = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    full = (F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
+    full = (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
             .when(to.startswith("/"), F.concat(F.lit("http://"), host_of(url), to)))
-    return links.select(plain_address(url).alias("source"), plain_address(full).alias("target")).where("source <> target")
+    return links.select(url.alias("source"), full.alias("target")).where(
+        plain_address(F.col("source")).isNotNull() & plain_address(F.col("target")).isNotNull() & (F.col("source") != F.col("target")))
 
 
 def judged(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Host, path, rule and verdict of each row of `pages` (page_id, url).
 
-    `links` (source, target) are plain addresses of one page. Pages with the
+    `links` (source, target) are whole addresses of one page. Pages with the
     same plain address are aliases too. A page without an address fits no rule,
     has no alias and is allowed.
     """
     url = F.col("url")
     rows = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), plain_address(url).alias("address"))
     rows = rows.withColumn("decision", decided(rules, F.col("host"), F.col("path")))
+    named = None
     if not links.isEmpty():
-        aliases = materialize(connected_components(links.select("source").limit(0), "source", links, "source", "target", "group"))
-        rows = rows.join(aliases.withColumnRenamed("source", "address"), "address", "left")
-        rows = rows.withColumn("address", F.coalesce("group", "address"))
+        plain = links.select(plain_address(F.col("source")).alias("source"), plain_address(F.col("target")).alias("target"))
+        aliases = materialize(connected_components(plain.select("source").limit(0), "source", plain, "source", "target", "group"))
+        aliases = aliases.withColumnRenamed("source", "address")
+        rows = rows.join(aliases, "address", "left").withColumn("address", F.coalesce("group", "address"))
+        end = F.col("end")
+        named = (links.select(F.explode(F.array("source", "target")).alias("end"))
+                 .select(plain_address(end).alias("address"), decided(rules, host_of(end), path_of(end))["allow"].alias("allow"))
+                 .where("allow is not null").groupBy("address").agg(F.bool_or("allow").alias("allow"))
+                 .join(aliases, "address", "left").select(F.coalesce("group", "address").alias("address"), "allow"))
     rows = materialize(rows.select("page_id", "host", "path", "address", "decision"))
-    blocked = materialize(rows.where("decision is not null and address is not null").groupBy("address")
-                          .agg(F.bool_or("decision.allow").alias("allowed")).where("not allowed").select("address", F.lit(True).alias("blocked")))
+    fitting = rows.where("decision is not null and address is not null").select("address", F.col("decision.allow").alias("allow"))
+    fitting = fitting.unionByName(named) if named else fitting
+    blocked = materialize(fitting.groupBy("address").agg(F.bool_or("allow").alias("allowed"))
+                          .where("not allowed").select("address", F.lit(True).alias("blocked")))
     allowed = F.coalesce(F.col("decision.allow"), F.col("blocked").isNull())
     return rows.join(blocked, "address", "left").select(
         "page_id", "host", "path", F.col("decision.rule").alias("rule"), F.when(allowed, "allow").otherwise("block").alias("verdict"))

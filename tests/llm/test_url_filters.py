@@ -42,3 +42,20 @@ def test_aliases_follow_their_group(spark):
         (1, "block"), (2, "block"), (3, "block"), (4, "block"), (5, "block"), (6, "allow"), (7, "allow"), (8, "allow"),
         (9, "allow"), (10, "allow"), (10, "allow"), (None, "block"), (11, "block"), (12, "block"), (13, "allow")], key=str)
     assert urls.judged(pages.limit(0), urls.page_links(pages.limit(0))).count() == 0
+
+
+def verdicts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return {r.page_id: r.verdict for r in urls.judged(pages, urls.page_links(pages)).collect()}
+
+
+def test_rules_count_for_linked_addresses_that_are_not_pages(spark):
+    link = '<link rel="canonical" href="{}">'
+    assert verdicts(spark, [
+        (1, "https://shop.example.org/a", link.format("http://a.net/x")), (2, "http://www.shop.example.org/a/", None),
+        (3, "http://b.example.org/b", link.format("http://c.example.org/c")), (4, "http://c.example.org/c", link.format("http://b.net/x")),
+        (5, "http://d.example.org/d", link.format("http://b.net/x")), (6, "http://d.example.org/d?ref=1", link.format("http://example.net/en/1")),
+        (7, "http://example.com/?next=http://a.net/x", link.format("/in?next=http://a.net/x")),
+    ]) == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
+    assert verdicts(spark, [(3, "http://b.example.org/b", link.format("http://c.example.org/c")),
+                            (4, "http://c.example.org/c", link.format("http://b.net/x"))]) == {3: "block", 4: "block"}
