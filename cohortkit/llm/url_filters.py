@@ -70,16 +70,38 @@ def decided(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
     return F.array_max(F.array(*fitting))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its `.` and `..` folders resolved."""
+
+    def step(folders: Column, name: Column) -> Column:
+        return (F.when(name == "..", F.slice(folders, F.lit(1), F.greatest(F.size(folders) - 1, F.lit(0))))
+                .when(name == ".", folders).otherwise(F.array_append(folders, name)))
+
+    names = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    left = F.aggregate(F.slice(names, F.lit(2), F.size(names)), F.array().cast("array<string>"), step)
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(left, "/"))).otherwise(path)
+
+
+def resolved(url: Column, to: Column) -> Column:
+    """The whole address that `to` means on the page `url`; null if it is no web address, such as `mailto:`."""
+    site = F.concat(F.lit("http://"), host_of(url))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), "(?s)^/(.*/)", 1))
+    full = (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to).when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(to.startswith("//"), F.concat(F.lit("http:"), to)).when(to.startswith("/"), F.concat(site, to))
+            .when(to.startswith("?"), F.concat(site, path_of(url), to)).when(to.startswith("#"), url)
+            .otherwise(F.concat(site, folder, to)))
+    rest = F.regexp_extract(full, "(?s)^[^?#]*(.*)$", 1)
+    return F.when(host_of(full) != "", F.concat(F.lit("http://"), host_of(full), without_dots(path_of(full)), rest))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (source, target) from each page's address to the one that it names as canonical or redirects to."""
     url, html = F.col("url"), F.col("html")
     named = F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)))
     links = pages.where(html.rlike("(?i)canonical|refresh")).select("url", named.alias("to")).where("to <> ''")
     to = F.replace("to", F.lit("&amp;"), F.lit("&"))
-    full = (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
-            .when(to.startswith("/"), F.concat(F.lit("http://"), host_of(url), to)))
-    return links.select(url.alias("source"), full.alias("target")).where(
-        plain_address(F.col("source")).isNotNull() & plain_address(F.col("target")).isNotNull() & (F.col("source") != F.col("target")))
+    return links.select(url.alias("source"), resolved(url, to).alias("target")).where(
+        (host_of(F.col("source")) != "") & (F.regexp_replace("source", "^.*?://", "") != F.regexp_replace("target", "^.*?://", "")))
 
 
 def judged(pages: DataFrame, links: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

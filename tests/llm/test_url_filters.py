@@ -59,3 +59,17 @@ def test_rules_count_for_linked_addresses_that_are_not_pages(spark):
     ]) == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
     assert verdicts(spark, [(3, "http://b.example.org/b", link.format("http://c.example.org/c")),
                             (4, "http://c.example.org/c", link.format("http://b.net/x"))]) == {3: "block", 4: "block"}
+
+
+def test_targets_are_resolved_against_the_page(spark):
+    page, meta = "http://Example.com/de/x/page?a=1", '<meta http-equiv="refresh" content="0; url={}">'
+    targets = {
+        "index.html": "/de/x/index.html", "./b/": "/de/x/b/", "../a": "/de/a", "../../../c/.": "/c/", "..": "/de/", "?id=3": "/de/x/page?id=3",
+        "/en/../de/1": "/de/1", "/in?next=http://a.net/../x": "/in?next=http://a.net/../x", "b?to=/../x": "/de/x/b?to=/../x",
+    }
+    rows = [(n, page, meta.format(to)) for n, to in enumerate([*targets, "mailto:me", "http://b.net/./x"])]
+    pages = spark.createDataFrame([*rows, (90, "http://example.com", meta.format("de/1")), (91, "no address", meta.format("a"))],
+                                  "page_id bigint, url string, html string")
+    assert sorted(r.target for r in urls.page_links(pages).collect()) == sorted(
+        [f"http://example.com{to}" for to in targets.values()] + ["http://b.net/x", "http://example.com/de/1"])
+    assert verdicts(spark, [(1, "http://example.com", meta.format("de/1"))]) == {1: "block"}
