@@ -1,13 +1,14 @@
 """Language identification with one Bloom filter for all languages.
 
-Each slot of the filter is a bit mask with one bit for each language, so looking
-up an n-gram returns all languages that have it at once. A text's n-grams are
+Each slot of the filter is a bit mask with one bit for each language, in as many
+64-bit words as the languages need, so looking up an n-gram returns all languages
+that have it at once. A text's n-grams are
 looked up, the bits are counted for each language, the counts are corrected for
 false positives, and the language with the highest share wins.
 
 N-grams are runs of four bytes of the lower-cased text. The filter is fitted on
-a bounded sample of each language (`texts` documents of at most `text_bytes`
-bytes) and is half a megabyte to two megabytes in size, whatever the input.
+a bounded sample of each language (the first `text_chars` characters of `texts`
+documents) and has two megabytes for every 64 languages, whatever the input.
 Every row is predicted from its whole text and none is shuffled.
 """
 
@@ -26,6 +27,8 @@ from cohortkit.llm.samples import per_value, remainder
 from cohortkit.llm.words import joined, mixed, slices
 
 GRAM = 4
+#: The filter has two to the power of this many slots.
+BITS = 18
 UNKNOWN = "und"
 
 
@@ -36,55 +39,67 @@ def grams(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.ndarray((len(data),), "<u4", padded, strides=(1,)).astype(np.uint64)), offsets
 
 
+def places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each n-gram."""
+    return hashes >> np.uint64(64 - BITS), hashes & np.uint64((1 << BITS) - 1)
+
+
+def filled(texts: pa.Array | pa.ChunkedArray, least: float = 2e-5) -> bytes:
+    """A bit for each slot: set for the n-grams that make up at least the share `least` of a language's text."""
+    found, counts = np.unique(grams(texts)[0], return_counts=True)
+    own = np.zeros(1 << BITS, bool)
+    for place in places(found[counts >= max(2, least * counts.sum())]):
+        own[place] = True
+    return np.packbits(own).tobytes()
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Languages, most common first; slots of language masks; each language's false-positive rate."""
+    """Languages, most common first; for every 64 of them a row of slots with their masks; each one's false-positive rate."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
     chance: np.ndarray
 
     @classmethod
-    def of(cls, texts: dict[str, list[str]], bits: int = 18, least: float = 2e-5) -> LanguageFilter:
-        """Learn the n-grams that make up at least the share `least` of a language's text."""
-        slots = np.zeros(1 << bits, np.uint64)
-        for n, own in enumerate(texts.values()):
-            found, counts = np.unique(grams(pa.array(own, pa.string()))[0], return_counts=True)
-            for place in cls.places(found[counts >= max(2, least * counts.sum())], bits):
-                slots[place] |= np.uint64(1 << n)
-        filled = [np.mean((slots >> np.uint64(n)) & np.uint64(1)) for n in range(len(texts))]
-        return cls(tuple(texts), slots, np.array(filled) ** 2)
-
-    @staticmethod
-    def places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The two slots of each n-gram."""
-        return hashes >> np.uint64(64 - bits), hashes & np.uint64((1 << bits) - 1)
+    def of(cls, languages: dict[str, bytes]) -> LanguageFilter:
+        """Join the `filled` slots of each language."""
+        slots = np.zeros((-(-len(languages) // 64), 1 << BITS), np.uint64)
+        chance = np.zeros(len(languages))
+        for n, own in enumerate(languages.values()):
+            bits = np.unpackbits(np.frombuffer(own, np.uint8))
+            slots[n // 64] |= bits.astype(np.uint64) << np.uint64(n % 64)
+            chance[n] = np.mean(bits) ** 2
+        return cls(tuple(languages), slots, chance)
 
     def shares(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """For each text and language, the share of n-grams that the language has."""
         hashes, offsets = grams(texts)
-        first, second = self.places(hashes, int(np.log2(len(self.slots))))
-        masks = self.slots[first] & self.slots[second]
+        first, second = places(hashes)
         begins, ends = offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - GRAM + 1)
         total = np.maximum(ends - begins, 1)
         out = np.zeros((len(begins), len(self.languages)))
         for n, chance in enumerate(self.chance):
-            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(n)) & np.uint64(1), dtype=np.int64)])
+            if n % 64 == 0:
+                masks = self.slots[n // 64][first] & self.slots[n // 64][second]
+            hits = np.concatenate([[0], np.cumsum((masks >> np.uint64(n % 64)) & np.uint64(1), dtype=np.int64)])
             out[:, n] = ((hits[ends] - hits[begins]) / total - chance) / max(1 - chance, 1e-9)
         return np.clip(out, 0, 1)
 
 
-def fit(documents: DataFrame, texts: int = 1000, text_bytes: int = 200_000) -> LanguageFilter:
-    """Learn from rows of `documents` (doc_id, text, lang) that have a language.
+def fit(documents: DataFrame, texts: int = 1000, text_chars: int = 200_000) -> LanguageFilter:
+    """Learn every language of the rows of `documents` (doc_id, text, lang) that have one.
 
-    A mask holds 64 languages; the most common ones are learned.
+    Each language is learned in a task of its own; only its slots, 32 kilobytes, are collected.
     """
-    known = documents.where(F.octet_length("text") <= text_bytes).select("doc_id", "text", "lang")
+
+    def learned(key: tuple, rows: pa.Table) -> pa.Table:
+        return pa.table({"lang": pa.array([key[0].as_py()], pa.string()), "slots": pa.array([filled(rows.column("text"))], pa.binary())})
+
+    known = documents.where("text is not null").select("doc_id", F.substring("text", 1, text_chars).alias("text"), "lang")
     sample, counts = per_value(known, "lang", "doc_id", texts)
-    own: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in sample.select("lang", "text").collect():
-        own[row.lang].append(row.text)
-    return LanguageFilter.of(own)
+    found = dict(sample.select("lang", "text").groupBy("lang").applyInArrow(learned, "lang string, slots binary").collect()) if counts else {}
+    return LanguageFilter.of({lang: bytes(found.get(lang, bytes((1 << BITS) // 8))) for lang in counts})
 
 
 def predicted(documents: DataFrame, model: LanguageFilter) -> DataFrame:

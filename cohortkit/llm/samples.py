@@ -14,20 +14,21 @@ def remainder(key: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % parts
 
 
-def per_value(rows: DataFrame, column: str, key: str, most: int, values: int = 64) -> tuple[DataFrame, dict]:
+def per_value(rows: DataFrame, column: str, key: str, most: int) -> tuple[DataFrame, dict]:
     """About `most` rows of each value of `column`, and how many rows each value has.
 
     One aggregate counts the rows of each value; then a row belongs to the
     sample when the hash of its key falls below its value's share. So the
     sample is bounded whatever the size of the input, is the same on every
-    run, and needs no sort or shuffle of the rows. Only the `values` most
-    frequent values are kept; nulls are left out.
+    run, and needs no sort or shuffle of the rows. The most frequent values come
+    first; nulls are left out.
     """
-    counted = (rows.where(F.col(column).isNotNull()).groupBy(column).count()
-               .orderBy(F.desc("count"), column).limit(values).collect())
+    counted = rows.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).collect()
     counts = {row[0]: row[1] for row in counted}
+    if not counts:
+        return rows.where(F.lit(False)), counts
     part = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(PARTS))
-    chosen = F.lit(False)
-    for value, count in counts.items():
-        chosen = chosen | ((F.col(column) == F.lit(value)) & (part < F.lit(int(PARTS * min(1.0, most / count)))))
-    return rows.where(chosen), counts
+    kind = rows.schema[column].dataType
+    shares = F.create_map(*[x for value, count in counts.items()
+                            for x in (F.lit(value).cast(kind), F.lit(int(PARTS * min(1.0, most / count))))])
+    return rows.where(part < F.try_element_at(shares, F.col(column))), counts

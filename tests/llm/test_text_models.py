@@ -40,3 +40,17 @@ def test_languages_of_odd_rows(spark):
     untaught = language.predicted(docs, language.fit(odd_rows.empty(spark))).collect()
     assert {r.lang_pred for r in untaught} == {"und"}
     assert language.predicted(odd_rows.empty(spark), language.fit(docs)).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    """Made-up languages, each with words of its own; the later ones have fewer documents."""
+    def text(lang, seed):
+        words = odd_rows.random.Random(lang)
+        own = ["".join(words.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+        return " ".join(odd_rows.random.Random(seed).choices(own, k=200))
+
+    rows = [(200 * n + i, text(n, i), f"x{n}") for n in range(130) for i in range(2 if n > 60 else 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit(docs)
+    new = spark.createDataFrame([(n, text(n, 99)) for n in range(130)], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predicted(new, model).collect()} == {n: f"x{n}" for n in range(130)}
