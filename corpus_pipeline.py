@@ -7,7 +7,7 @@ and is written before the next one reads it. `run` applies them in order:
 2. exact copies: one document of each group of equal texts stays;
 3. near copies: one document of each group of similar texts stays;
 4. repeated passages: words that a document with a smaller id has too are cut;
-5. packing: what is left is tokenized and packed into sequences.
+5. packing: what is left is tokenized and packed into sequences; each piece comes with its token ids.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return sequence_packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("ids")
+    return sequence_packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Packed pieces of the documents in the folder; each run writes its stages to a folder of its own."""
+    """Packed pieces of the documents in the folder, with their ids; each run writes its stages to a folder of its own."""
     folder = store_path(spark, f"corpus_pipeline/{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for n, (_, stage) in enumerate(STAGES):

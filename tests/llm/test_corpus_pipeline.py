@@ -1,8 +1,10 @@
 import re
+import zlib
 from collections import Counter
 
 import corpus_pipeline
 from cohortkit.llm.near_duplicates import components
+from cohortkit.llm.sequence_packing import sequences
 from tests.llm import odd_rows
 
 
@@ -34,4 +36,10 @@ def test_odd_rows_pass_through(spark, sf0001):
 
 
 def test_run_returns_the_packed_pieces(spark, sf0001):
-    assert {"doc_id", "sequence_id", "offset", "length"} <= set(corpus_pipeline.run(spark, sf0001).columns)
+    placed = corpus_pipeline.run(spark, sf0001)
+    assert {"doc_id", "sequence_id", "offset", "length"} <= set(placed.columns)
+    sizes = Counter()
+    for row in placed.collect():
+        assert len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32
+        sizes[row.sequence_id] += len(row.ids)
+    assert sizes and {r.sequence_id: len(r.ids) for r in sequences(placed).collect()} == sizes
