@@ -231,8 +231,10 @@ def encode(documents: DataFrame, model: bytes) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, ids array<int>")
 
 
-def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Text of each row of `encoded` (doc_id, ids)."""
+def decode(encoded: DataFrame, model: bytes, keep_ids: bool = False) -> DataFrame:
+    """Text of each row of `encoded` (doc_id, ids); with `keep_ids` the ids stay beside it."""
+    names = ["doc_id", "ids", "text"] if keep_ids else ["doc_id", "text"]
+    kinds = {"doc_id": "bigint", "ids": "array<int>", "text": "string"}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = piece_tokens(model)
@@ -242,12 +244,14 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
                 ids = own.column("ids")
                 sizes = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
                 texts = pa.array(decoder.decoded(np.asarray(ids.flatten()), sizes), pa.string())
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), pc.if_else(ids.is_valid(), texts, None)], ["doc_id", "text"])
+                columns = {"doc_id": own.column("doc_id"), "ids": ids, "text": pc.if_else(ids.is_valid(), texts, None)}
+                yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
 
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id bigint, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(rows, ", ".join(f"{name} {kinds[name]}" for name in names))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of every document, with the 32,000-piece model of `TOKENIZER_DIR`."""
+    """Piece ids of every document and the text that they decode to, with the 32,000-piece model of `TOKENIZER_DIR`."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        return encode(spark.read.parquet(f"{folder}/documents.parquet"), file.read())
+        model = file.read()
+    return decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), model), model, keep_ids=True)

@@ -33,6 +33,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sf001, model):
     assert pieces.encode(odd_rows.empty(spark), model).count() == 0
 
 
+def test_documents_come_with_ids_and_decoded_text(spark, sf0001, model):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    rows = pieces.encoded_documents(spark, sf0001).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == sorted(map(tuple, documents.select("doc_id", "text").collect()))
+    assert {r.doc_id: r.ids for r in rows} == {r.doc_id: r.ids for r in pieces.encode(documents, model).collect()}
+
+
 TEXTS = st.lists(st.text(st.sampled_from("aeinrst hlo  \nTé語👍.,0'") | st.characters(exclude_categories=["Cs"]), max_size=60), min_size=1, max_size=8)
 
 
