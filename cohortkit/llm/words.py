@@ -77,11 +77,12 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    def of(cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False, between: np.ndarray = SPACES) -> Words:
+        """`between` tells for each byte whether it separates words."""
         data, offsets = joined(texts)
         if lower:
             data = LOWER[data]
-        inside = ~SPACES[data]
+        inside = ~between[data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
