@@ -21,8 +21,8 @@ from cohortkit.llm.word_tokens import TOGETHER, KnownWords, spread
 from cohortkit.llm.words import SPACES, Words, joined
 
 #: White space beyond ASCII, as the numbers that its UTF-8 bytes make.
-WIDE_SPACES = np.array([int.from_bytes(c.encode(), "big") for c in
-                        "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))])
+WIDE_SPACES = np.array([int.from_bytes(chr(c).encode(), "big") for c in
+                        (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
 
 def parts(texts: pa.Array | pa.ChunkedArray) -> Words:

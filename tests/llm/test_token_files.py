@@ -28,8 +28,8 @@ def plain(definition):
 
 def test_ids_by_part_equal_the_tokenizer(definition, plain):
     draw = random.Random(3)
-    signs = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "　", " ", " ", "\x1c", "\x85", "a", "The", "'s", "'ll", "é", "漢字",
-             "🙂", "12", "<|endoftext|>", "-", "...", "​", "é"]
+    signs = [*map(chr, (9, 10, 13, 28, 32, 32, 0x85, 0xA0, 0x2003, 0x200B, 0x2028, 0x3000, 0xE9, 0x301, 0x6F22, 0x1F642)),
+             "  ", "a", "The", "'s", "'ll", "12", "-", "...", "<|endoftext|>"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(30))) for _ in range(5000)] + ["", None, " ", "x" * 3000]
     encoder, cut = ByteTokens(definition), parts(pa.array(texts))
     ids, sizes = encoder.ids(cut)
