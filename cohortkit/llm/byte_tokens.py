@@ -1,9 +1,11 @@
 """Fast token ids for byte-level BPE tokenizers.
 
 Such a tokenizer first splits a text with a pattern, in which white space can
-only begin a piece, never end one before a word. So a text may be cut before
-each run of white space, and the parts have the same ids wherever they stand.
-Each distinct part is encoded once and its ids are copied to all its places.
+only begin a piece, never end one before a word, and a letter and a mark (other
+than the apostrophe) are never in one piece. So a text may be cut before each
+run of white space and between letters and marks, and the parts have the same
+ids wherever they stand. Each distinct part is encoded once and its ids are
+copied to all its places.
 
 New parts are encoded many at a time, as one text. The tokens of a text have
 exactly its bytes, so their lengths tell where each part ends.
@@ -20,13 +22,16 @@ from tokenizers import Tokenizer
 from cohortkit.llm.word_tokens import TOGETHER, KnownWords, spread
 from cohortkit.llm.words import SPACES, Words, joined
 
+LETTERS, MARKS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123)]] = True
+MARKS[[n for n in range(33, 127) if not chr(n).isalnum() and chr(n) != "'"]] = True
 #: White space beyond ASCII, as the numbers that its UTF-8 bytes make.
 WIDE_SPACES = np.array([int.from_bytes(chr(c).encode(), "big") for c in
                         (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
 
 def parts(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """The texts cut before each run of white space; together the parts have all bytes."""
+    """The texts cut where pieces end for certain; together the parts have all bytes."""
     data, offsets = joined(texts)
     begins = SPACES[data]
     begins[1:] &= ~SPACES[data[:-1]]
@@ -34,6 +39,7 @@ def parts(texts: pa.Array | pa.ChunkedArray) -> Words:
     before = np.concatenate([np.zeros(3, np.uint8), data]).astype(np.int64)
     last = (before[at + 1] << 8) | before[at + 2]
     begins[at[np.isin(last, WIDE_SPACES) | np.isin(last | (before[at] << 16), WIDE_SPACES)]] = False
+    begins[1:] |= MARKS[data[1:]] & LETTERS[data[:-1]]
     begins[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(begins)
     first = np.searchsorted(starts, offsets)
