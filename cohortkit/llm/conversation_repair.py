@@ -34,7 +34,7 @@ from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELETE, INSERT, RELABEL, TRUNCATED = 4, 3, 3, 3
@@ -105,11 +105,6 @@ def repair(messages: list[tuple[str, str]]) -> tuple[int, str]:
     return after[0], "".join(audit) + CLOSING[state][0]
 
 
-def sorted_messages(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Each conversation in one partition, its rows side by side in the given order."""
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
-
-
 def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
     """Each conversation's id and its rows, one at a time."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -129,22 +124,22 @@ def batched(rows: Iterator[tuple], schema: pa.Schema, most: int = 1000) -> Itera
 def findings(messages: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Faults and edits of each conversation of `messages`, as `prepared` gives them, and of `conversations` (conv_id)."""
     last = F.right(F.rtrim(F.col("text"), F.lit(SPACES)), F.lit(1))
-    earlier = F.row_number().over(Window.partitionBy("conv_id", "role", "digest").orderBy("turn")) > 1
-    coded = messages.select("conv_id", "turn", "role", "digest", last.alias("last")).repartition("conv_id").select(
-        "conv_id", "turn", "role", "digest", F.lit(True).alias("message"),
-        F.when(F.col("last") == "", "blank").when(earlier, "duplicate").when(~F.col("last").isin(*".!?"), "truncated")
-        .otherwise("").alias("fault"))
+    rows = messages.select("conv_id", "turn", "role", "digest", last.alias("last"), F.lit(True).alias("message"))
     if conversations is not None:
-        coded = coded.unionByName(conversations.select(F.col("conv_id").cast("bigint")).distinct(), allowMissingColumns=True)
-    rows = coded.withColumn("initial", F.substring("role", 1, 1))
+        rows = rows.unionByName(conversations.select(F.col("conv_id").cast("bigint").alias("conv_id")), allowMissingColumns=True)
+    # One shuffle serves both the search for repeated messages and the order by turn.
+    earlier = F.row_number().over(Window.partitionBy("conv_id", "role", "digest").orderBy("turn")) > 1
+    fault = (F.when(F.col("last") == "", "blank").when(earlier, "duplicate").when(~F.col("last").isin(*".!?"), "truncated")
+             .otherwise(""))
+    rows = rows.repartition("conv_id").withColumns({"fault": fault, "initial": F.substring("role", 1, 1)})
     schema = pa.schema([pa.field("conv_id", pa.int64()), *(
         pa.field(n, pa.string() if k == "string" else pa.int64()) for n, k in (c.split() for c in FINDINGS.split(", ")))])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batched((examined(conv_id, own) for conv_id, own in streamed(batches)), schema)
 
-    return sorted_messages(rows, "turn", "role", "digest").select("conv_id", "turn", "initial", "fault", "message").mapInArrow(
-        found, f"conv_id bigint, {FINDINGS}")
+    rows = rows.sortWithinPartitions("conv_id", "turn", "role", "digest")
+    return rows.select("conv_id", "turn", "initial", "fault", "message").mapInArrow(found, f"conv_id bigint, {FINDINGS}")
 
 
 def examined(conv_id: int | None, rows: Iterator[tuple]) -> tuple:
@@ -198,7 +193,8 @@ def finished(messages: DataFrame, conversations: DataFrame | None,
 
         return batched(each(), types)
 
-    return sorted_messages(both, "message", "turn", "role", "digest").select("conv_id", "role", "text", *names).mapInArrow(out, schema)
+    both = both.repartition("conv_id").sortWithinPartitions("conv_id", "message", "turn", "role", "digest")
+    return both.select("conv_id", "role", "text", *names).mapInArrow(out, schema)
 
 
 def repaired(messages: DataFrame) -> DataFrame:

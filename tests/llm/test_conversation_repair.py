@@ -75,3 +75,13 @@ def test_a_long_conversation(spark):
     rows = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "concat('No ', id, '.') AS text")
     (found,) = repair.report(rows).collect()
     assert (found.cost, found.illegal, found.audit) == (30_000, 10_000, "KKIK" * 10_000)
+
+
+def test_each_conversation_has_one_row_in_many_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 AS conv_id", "id AS turn", "'user' AS role", "concat(id, '.') AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = repair.report(rows, rows).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == len({r.conv_id for r in found}) == 5000 and {r.audit for r in found} == {"KRKR"}
