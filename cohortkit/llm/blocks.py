@@ -10,7 +10,9 @@ its texts again. A run of words that is in very many texts is sent once by each
 block.
 
 `blocked` gives the table of blocks. Spark writes its shuffle once, and every
-later step that groups by block in the same plan reads it again.
+later step that groups by block in the same plan reads it again. For a table that
+was cached with `cache()`, Spark writes it again for each step, so pass tables as
+they are read from storage.
 """
 
 from __future__ import annotations

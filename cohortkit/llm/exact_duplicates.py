@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.words import LOWER, joined, mixed, slices
@@ -94,11 +94,11 @@ def with_groups(listed: DataFrame) -> DataFrame:
     thousandth of all rows, of which there are fewer than a thousand, are
     broadcast; the others are joined by their recipe.
     """
-    key = F.xxhash64("recipe", "text_sha256")
+    key = F.xxhash64("recipe")
     rows = listed.select("doc_id", "text_sha256", F.monotonically_increasing_id().alias("row"), key.alias("part"),
                          F.md5("recipe").alias("list"))
     rows = materialize(rows)
-    same = ["part", "list", "text_sha256"]
+    same = ["part", "list"]
     total = rows.count()
     groups = rows.groupBy(same).agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
     groups = materialize(groups.where("group_size > 1"))
@@ -120,11 +120,26 @@ def grouped(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """`documents` with one row of each group of equal texts, all columns kept."""
-    kept = grouped(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), UPPER, PLAIN), 256)
-    return (documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_text")))
-            .dropDuplicates(["kept_id", "kept_text"]).select(documents.columns))
+    """`documents` with one row of each group of equal texts, all columns kept.
+
+    Only the ids and digests of rows to drop are joined to the documents. A row to
+    drop that has the id of the one that stays is told apart by nothing, so such rows,
+    if there are any, are reduced to one on their own.
+    """
+    dropped = materialize(grouped(documents).where("not kept").select("doc_id", "keep_id", "text_sha256"))
+    digest = F.sha2(F.translate(F.coalesce(documents["text"], F.lit("")), UPPER, PLAIN), 256)
+
+    def named_in(rows: DataFrame, how: str) -> DataFrame:
+        return documents.join(rows, documents["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"]), how)
+
+    repeated = dropped.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    left = named_in(dropped, "left_anti")
+    if repeated.isEmpty():
+        return left
+    # Rows with one id and one text after lower-casing may still differ in case, so the id and digest decide.
+    number = F.row_number().over(Window.partitionBy("row.doc_id", "digest").orderBy("row.text"))
+    again = named_in(repeated, "left_semi").select(F.struct(*documents.columns).alias("row"), digest.alias("digest"))
+    return left.unionByName(again.withColumn("number", number).where("number = 1").select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

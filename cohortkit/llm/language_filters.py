@@ -7,9 +7,10 @@ looked up, the bits are counted for each language, the counts are corrected for
 false positives, and the language with the highest share wins.
 
 N-grams are runs of four bytes of the lower-cased text. The filter is fitted on
-a bounded sample of each language (the first `text_chars` characters of `texts`
-documents) and has two megabytes for every 64 languages, whatever the input.
-Every row is predicted from its whole text and none is shuffled.
+a bounded sample of each language (about `texts` documents with `language_bytes`
+bytes, whole) and has two megabytes for every 64 languages, whatever the input.
+Every row is predicted from its whole text and none is shuffled. Rows with equal
+texts have equal predictions; of languages with equal scores, the most common wins.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.samples import per_value, remainder
+from cohortkit.llm.samples import per_value, remainder, within_bytes
 from cohortkit.llm.words import joined, mixed, slices
+from cohortkit.sources.stores import materialize
 
 GRAM = 4
 #: The filter has two to the power of this many slots.
@@ -87,17 +89,19 @@ class LanguageFilter:
         return np.clip(out, 0, 1)
 
 
-def fit(documents: DataFrame, texts: int = 1000, text_chars: int = 200_000) -> LanguageFilter:
+def fit(documents: DataFrame, texts: int = 1000, language_bytes: int = 8_000_000) -> LanguageFilter:
     """Learn every language of the rows of `documents` (doc_id, text, lang) that have one.
 
-    Each language is learned in a task of its own; only its slots, 32 kilobytes, are collected.
+    A text of more than `language_bytes` is not learned from. Each language is
+    learned in a task of its own; only its slots, 32 kilobytes, are collected.
     """
 
     def learned(key: tuple, rows: pa.Table) -> pa.Table:
         return pa.table({"lang": pa.array([key[0].as_py()], pa.string()), "slots": pa.array([filled(rows.column("text"))], pa.binary())})
 
-    known = documents.where("text is not null").select("doc_id", F.substring("text", 1, text_chars).alias("text"), "lang")
+    known = documents.where(F.octet_length("text") <= language_bytes).select("doc_id", "text", "lang")
     sample, counts = per_value(known, "lang", "doc_id", texts)
+    sample = within_bytes(materialize(sample), "lang", "doc_id", language_bytes)
     found = dict(sample.select("lang", "text").groupBy("lang").applyInArrow(learned, "lang string, slots binary").collect()) if counts else {}
     return LanguageFilter.of({lang: bytes(found.get(lang, bytes((1 << BITS) // 8))) for lang in counts})
 

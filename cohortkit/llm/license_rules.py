@@ -13,7 +13,9 @@ and 3, LGPL 2, 2.1 and 3, AGPL 3, MPL 1.1 and 2.0, EPL 1.0 and 2.0, the Unlicens
 CC0 1.0 and the six Creative Commons licences 4.0; also "All rights reserved."
 Other licences, and notices in other words, are not found.
 
-All of it is one projection of built-in expressions: nothing is shuffled.
+All of it is one projection of built-in expressions: nothing is shuffled. A licence
+that a text names more than once is listed once. Equal texts have equal results, and
+rows with the same id are judged each on their own.
 """
 
 from __future__ import annotations
@@ -104,6 +106,10 @@ SENTENCES = {
     "cc0-received": "You should have received a copy of the CC0 Public Domain Dedication along with this software.",
     "all-rights": "All rights reserved.",
 }
+#: Sentences that name a party are known by how they end.
+ENDINGS = {
+    "bsd-names": "be used to endorse or promote products derived from this software without specific prior written permission.",
+}
 #: The Creative Commons licences 4.0, by the letters of their short names.
 CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
@@ -195,7 +201,9 @@ def sentence_ids(text: Column) -> Column:
     known = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (normalised(s), name)])
 
     def named(sentence: Column) -> Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(F.lower(sentence), NOT_WORD, " ")))
+        plain = F.trim(F.regexp_replace(F.lower(sentence), NOT_WORD, " "))
+        return F.coalesce(F.try_element_at(known, plain), *[
+            F.when(F.endswith(plain, F.lit(normalised(end))), name) for name, end in ENDINGS.items()])
 
     def by_line(sentence: Column) -> Column:
         return F.when(named(sentence).isNotNull() | ~sentence.contains("\n"), F.array(named(sentence))).otherwise(

@@ -215,8 +215,8 @@ def components(documents: DataFrame, cell: int = CELL) -> DataFrame:
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
     """`documents` with the least id of each group of similar texts; all columns are kept."""
-    gone = components(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
-    return documents.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = materialize(components(documents).where("doc_id <> component_id").select("doc_id").distinct())
+    return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,9 @@ the same to both.
 
 Only the model is fitted on a bounded sample (`TrainingLimits`); every row of
 the input is scored, over its whole text. Null and empty texts get the score
-of a size difference of zero. Rows keep their order of columns; nothing is
-shuffled, since the model is a closure of about two hundred kilobytes.
+of a size difference of zero. Rows with equal texts have equal scores, and rows
+with the same id are scored each on their own. Nothing is shuffled, since the
+model is a closure of about two hundred kilobytes.
 """
 
 from __future__ import annotations
@@ -28,17 +29,20 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.samples import per_value, remainder
+from cohortkit.llm.samples import per_value, remainder, within_bytes
+from cohortkit.llm.words import slices
+from cohortkit.sources.stores import materialize
 
 CHUNK = 512
 
 
 @dataclass(frozen=True)
 class TrainingLimits:
-    """Bounds of the labelled sample: texts of each class, bytes of one text, bytes of a dictionary."""
+    """Bounds of the labelled sample: texts of each class, bytes of one text and of a class, bytes of a dictionary."""
 
     per_class: int = 3000
     text_bytes: int = 1_000_000
+    class_bytes: int = 32_000_000
     dictionary_bytes: int = 65_536
 
 
@@ -62,6 +66,11 @@ class CompressionModel:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * self.differences(texts), -30, 30)))
 
+    def scored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """The rows of the batches in slices of bounded size, with their scores."""
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            yield batch, self.scores([(t or "").encode() for t in batch.column("text").to_pylist()])
+
 
 def dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained zstandard dictionary, or plain text as one where there is too little to train on."""
@@ -98,7 +107,8 @@ def fit(documents: DataFrame, labels: DataFrame, limits: TrainingLimits = Traini
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sample, counts = per_value(known, "quality", "doc_id", limits.per_class)
     texts = documents.select("doc_id", "text").where(F.octet_length("text") <= limits.text_bytes)
-    rows = sorted((r.doc_id, r.quality, r.text.encode()) for r in texts.join(F.broadcast(sample), "doc_id").collect())
+    found = within_bytes(materialize(texts.join(F.broadcast(sample), "doc_id")), "quality", "doc_id", limits.class_bytes)
+    rows = sorted((r.doc_id, r.quality, r.text.encode()) for r in found.collect())
     classes = [[t for _, q, t in rows if q == c] for c in (0, 1)]
     if not all(classes):
         return CompressionModel(b"", b"", intercept=5.0 if classes[1] else -5.0 if classes[0] else 0.0)
@@ -117,13 +127,22 @@ def with_quality(documents: DataFrame, model: CompressionModel, score: str = "sc
     schema = documents.select(names).withColumn(score, F.lit(0.0)).schema
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").encode() for t in batch.column(names.index("text")).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(texts))], schema.names)
+        for batch, scores in model.scored(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], schema.names)
 
     return documents.select(names).mapInArrow(scored, schema)
 
 
+def good(documents: DataFrame, model: CompressionModel, least: float = 0.5) -> DataFrame:
+    """The rows of `documents` that score at least `least`, with their columns as they are."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in model.scored(batches):
+            yield batch.filter(pa.array(scores >= least))
+
+    return documents.mapInArrow(kept, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from two thirds of the labels.
 

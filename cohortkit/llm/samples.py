@@ -14,6 +14,25 @@ def remainder(key: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % parts
 
 
+def share_of(rows: DataFrame, column: str, key: str, shares: dict, seed: int) -> DataFrame:
+    """The rows whose hashed key falls below the share of their value of `column`."""
+    if not shares:
+        return rows.where(F.lit(False))
+    part, kind = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(PARTS)), rows.schema[column].dataType
+    limits = F.create_map(*[x for value, share in shares.items()
+                            for x in (F.lit(value).cast(kind), F.lit(int(PARTS * min(1.0, share))))])
+    return rows.where(part < F.try_element_at(limits, F.col(column)))
+
+
+def within_bytes(rows: DataFrame, column: str, key: str, most: int) -> DataFrame:
+    """The rows with about `most` bytes of `text` for each value of `column`; texts stay whole.
+
+    `rows` are read twice, so they should be a written sample.
+    """
+    sizes = rows.groupBy(column).agg(F.sum(F.octet_length("text"))).collect()
+    return share_of(rows, column, key, {value: most / max(size or 0, 1) for value, size in sizes if value is not None}, seed=8)
+
+
 def per_value(rows: DataFrame, column: str, key: str, most: int) -> tuple[DataFrame, dict]:
     """About `most` rows of each value of `column`, and how many rows each value has.
 
@@ -25,10 +44,4 @@ def per_value(rows: DataFrame, column: str, key: str, most: int) -> tuple[DataFr
     """
     counted = rows.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).collect()
     counts = {row[0]: row[1] for row in counted}
-    if not counts:
-        return rows.where(F.lit(False)), counts
-    part = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(PARTS))
-    kind = rows.schema[column].dataType
-    shares = F.create_map(*[x for value, count in counts.items()
-                            for x in (F.lit(value).cast(kind), F.lit(int(PARTS * min(1.0, most / count))))])
-    return rows.where(part < F.try_element_at(shares, F.col(column))), counts
+    return share_of(rows, column, key, {value: most / count for value, count in counts.items()}, seed=7), counts

@@ -192,19 +192,22 @@ def packed(cut: DataFrame, breeding: Breeding = Breeding()) -> DataFrame:
         return pa.table({"cell": pa.array([key[0].as_py()], pa.int32()), "lengths": pa.array([own], pa.binary())})
 
     def place(key: tuple, rows: pa.Table, found: pa.Table) -> pa.Table:
-        rows = ordered(rows)
+        rows = ordered(rows.select(["row", "piece", "length"]))
         bins = np.frombuffer(found.column("bins")[0].as_py(), "<u2").astype(np.int64)
         sizes, order = rows.column("length").to_numpy(), np.argsort(bins, kind="stable")
         ends = np.cumsum(sizes[order])
         begins = np.flatnonzero(np.diff(bins[order], prepend=-1))
         offsets = np.empty(len(bins), np.int64)
         offsets[order] = ends - sizes[order] - np.repeat((ends - sizes[order])[begins], np.diff(np.append(begins, len(bins))))
-        return rows.drop_columns(["row", "cell"]).append_column("sequence_id", pa.array(key[0].as_py() * (1 << 31) + bins)) \
+        return rows.select(["row", "piece"]).append_column("sequence_id", pa.array(key[0].as_py() * (1 << 31) + bins)) \
             .append_column("offset", pa.array(offsets))
 
-    narrow = dealt.select("cell", "row", "piece", "length").groupBy("cell").applyInArrow(lengths, "cell int, lengths binary")
-    result = PIECES.removeprefix("row bigint, ") + ", sequence_id bigint, offset bigint"
-    return dealt.groupBy("cell").cogroup(evolved(narrow, breeding).groupBy("cell")).applyInArrow(place, result)
+    # The ids, if the pieces have them, do not pass through Python again.
+    narrow = dealt.select("cell", "row", "piece", "length")
+    solved = evolved(narrow.groupBy("cell").applyInArrow(lengths, "cell int, lengths binary"), breeding)
+    placed = narrow.groupBy("cell").cogroup(solved.groupBy("cell")).applyInArrow(
+        place, "row bigint, piece int, sequence_id bigint, offset bigint")
+    return cut.join(placed, ["row", "piece"]).drop("row")
 
 
 def pack(documents: DataFrame, tokenizer: str, keep_ids: bool = False, breeding: Breeding = Breeding()) -> DataFrame:

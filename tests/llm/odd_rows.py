@@ -23,10 +23,10 @@ def documents(spark, extra: list = (), partitions: int = 3):
         (14, prose(20_000, 5) + " end"), (15, "é # $ | <b>\n\nsame line here\nsame line here\n"), (16, shared + " "),
         *extra,
     ]
-    rows = [(i, t, "en" if (i or 0) % 2 else None, "s", len(t or ""), 1.5, "x", 0) for i, t in rows]
+    rows = [(i, t, "en" if (i or 0) % 2 else None, "s", len(t or ""), 1.5, "x", 0, "q", i, t, "g") for i, t in rows]
     return spark.createDataFrame(
         rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, "
-              "component_id string, block int").repartition(partitions)
+              "component_id string, block int, quality_score string, kept_id bigint, kept_text string, gone string").repartition(partitions)
 
 
 def empty(spark):

@@ -8,6 +8,9 @@ from cohortkit.llm.sequence_packing import sequences
 from tests.llm import odd_rows
 
 
+EXTRA = ["quality_score", "kept_id", "kept_text", "gone", "score", "component_id", "block"]
+
+
 def test_stages_hand_on_documents_and_pack_the_rest(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").cache()
     before, after = docs.count(), []
@@ -30,9 +33,12 @@ def test_stages_hand_on_documents_and_pack_the_rest(spark, sf001):
 
 def test_odd_rows_pass_through(spark, sf0001):
     for docs in (odd_rows.documents(spark), odd_rows.empty(spark)):
-        for _, stage in corpus_pipeline.STAGES:
+        for name, stage in corpus_pipeline.STAGES:
+            before = {str(tuple(r[c] for c in EXTRA)) for r in docs.collect()} if name != "best-fit packing" else set()
             docs = stage(spark, docs, sf0001).cache()
-            docs.count()
+            rows = docs.collect()
+            if before:
+                assert {str(tuple(r[c] for c in EXTRA)) for r in rows} <= before, name
 
 
 def test_run_returns_the_packed_pieces(spark, sf0001):

@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     docs = odd_rows.documents(spark)
     assert rules.licensed(docs).count() == docs.count()
     assert rules.licensed(odd_rows.empty(spark)).count() == 0
+
+
+def test_the_third_bsd_condition_names_any_party(spark):
+    say = rules.SENTENCES
+    bsd = " ".join([say["bsd-grant"], say["bsd-source"], say["bsd-binary"]])
+    ends = "may be used to endorse or promote products derived from\n   this software without specific prior written permission."
+    assert found(spark, [f"{bsd} {third} {ends} THIS SOFTWARE IS PROVIDED AS IS." for third in (
+        "Neither the name of the University nor the names of its contributors",
+        "Neither the name of Example Inc. nor the names of its\n   contributors",
+        "3. The names of the authors")]) == [["BSD-3-Clause"]] * 3
