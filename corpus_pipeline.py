@@ -25,7 +25,7 @@ from cohortkit.sources.stores import store_path
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns from all labels in the folder."""
     model = quality_classifier.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_classifier.with_quality(docs, model, "quality_score").where("quality_score >= 0.5").select(docs.columns)
+    return quality_classifier.good(docs, model)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
