@@ -183,10 +183,14 @@ def links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return out
 
 
-def similar_pairs(signed: DataFrame, cell: int = CELL) -> DataFrame:
-    """Pairs (a, b) of similar documents that connect all similar documents with different sets."""
+def similar_pairs(signed: DataFrame, same: DataFrame, cell: int = CELL) -> DataFrame:
+    """Pairs (a, b) of similar documents that connect all similar documents with different sets.
+
+    `same` has the least id of each set. Only that document takes part, so copies add no work.
+    """
+    chosen = same.select(F.xxhash64("digest").alias("node"), F.col("least").alias("doc_id")).join(clusters(signed), "node")
     members = signed.where("shingles is not null").withColumn("node", F.xxhash64("digest"))
-    members = members.join(clusters(signed), "node").select("cluster", "doc_id", "n_shingles", "shingles")
+    members = members.join(chosen, ["node", "doc_id"]).select("cluster", "doc_id", "n_shingles", "shingles")
 
     def pairs(rows: pa.Table) -> pa.Table:
         ids = rows.column("doc_id").to_numpy()
@@ -207,7 +211,7 @@ def components(documents: DataFrame, cell: int = CELL) -> DataFrame:
         "least", F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")))
     repeated = every.groupBy("doc_id").agg(F.min("least").alias("a"), F.max("least").alias("b")).where("a < b")
     again = every.join(repeated, "doc_id").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    edges = similar_pairs(signed, cell).unionByName(again)
+    edges = similar_pairs(signed, same, cell).unionByName(again)
     groups = materialize(connected_components(same.select("least").limit(0), "least", edges, "a", "b", "component_id"))
     return every.join(groups, "least", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "least").alias("component_id"))
