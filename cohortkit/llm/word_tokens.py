@@ -9,7 +9,6 @@ where it ends.
 
 from __future__ import annotations
 
-import json
 import re
 from functools import lru_cache
 
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 
 from cohortkit.llm.words import Words
 
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 600_000
 #: Western letters, then ASCII marks other than the apostrophe: the tokenizer splits such a word in two there.
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([!-&(-/:-@\[-`{-~]+)?")
 TOGETHER = 1000
@@ -69,11 +68,12 @@ class WordTokens(KnownWords):
     def __init__(self, definition: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        # The definition is large, and parsing all of it would leave each worker with more memory than it needs.
+        suffix = re.search(r'"end_of_word_suffix":\s*"([^"]*)"', definition)
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
-            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix[1])]] = True
 
     def encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = [word.decode() for word in words]
