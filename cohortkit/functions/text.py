@@ -120,3 +120,12 @@ def sorted_join(pairs: Column, sep: str = ", ") -> Column:
     ordered = F.array_sort(pairs)
     repeated = F.transform(ordered, lambda x: F.array_repeat(x.getField("value"), x.getField("n").cast("int")))
     return F.concat_ws(sep, F.flatten(repeated))
+
+
+def number_in(text: str) -> Column:
+    """Digits with an optional point as a number, NULL for any other text.
+
+    A cast alone would also take `NaN`, `inf`, `1e3` and `1d`.
+    """
+    plain = F.trim(F.col(text))
+    return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), plain.try_cast("double"))

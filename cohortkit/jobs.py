@@ -49,6 +49,10 @@ def _events(t: Tables, settings=DEFAULT_COHORT) -> DataFrame:
     return diagnoses.diagnosis_events(t, settings)
 
 
+def _followups(t: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    return t.within("encounter_fact", settings.followup_start, settings.followup_end)
+
+
 def _published(spark: SparkSession, job: str, data_dir: str, rows: DataFrame,
                settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Write `rows` as the new run of `job`'s result table and return that run.
@@ -117,7 +121,7 @@ def code_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.latest_vitals(_tables(spark, data_dir)["encounter_fact"], DEFAULT_COHORT.cutoff)
+    return features.latest_vitals(_tables(spark, data_dir).within("encounter_fact", end=DEFAULT_COHORT.cutoff))
 
 
 def recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,14 +225,14 @@ def duplicate_person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cohort_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     cohort = diagnoses.qualified_cohort(_events(t), DEFAULT_COHORT.min_accounts)
-    return visits.cohort_visits(t["encounter_fact"], cohort)
+    return visits.cohort_visits(_followups(t), cohort)
 
 
 def cohort_visits(spark: SparkSession, data_dir: str,
                   settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Follow-up visits of the eligible-patient list that `qualified_cohort` writes, written as a table."""
     eligible = qualified_cohort(spark, data_dir, settings)
-    followups = visits.cohort_visits(_tables(spark, data_dir)["encounter_fact"], eligible, settings)
+    followups = visits.cohort_visits(_followups(_tables(spark, data_dir), settings), eligible, settings)
     return _published(spark, "cohort_visits", data_dir, followups, settings)
 
 
@@ -391,7 +395,7 @@ def followup_visit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     summary = materialize(diagnoses.diagnosis_summary(_events(t), DEFAULT_COHORT.min_accounts))
     cohort_rows = features.cohort_features_from_summary(t, summary, with_frailty=False)
-    followups = visits.cohort_visits(t["encounter_fact"], summary.select("PatientKey"))
+    followups = visits.cohort_visits(_followups(t), summary.select("PatientKey"))
     return models.followup_visit_model(cohort_rows, followups)
 
 

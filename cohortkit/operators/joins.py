@@ -1,10 +1,9 @@
 """Join helpers with explicit size checks.
 
 Dimensions are broadcast only after their row count has been measured against
-a bound; a dimension over the bound is joined by shuffle like any fact. Facts
-and results that grow with the data (cohorts, per-patient features) are never
-broadcast; they are joined on the shared patient key so that the per-patient
-aggregates and the joins reuse one hash partitioning.
+a bound; a dimension over the bound is joined by shuffle like any fact. Of
+results that grow with the data (cohorts) only the keys are ever broadcast, as
+a `KeySet`, and only within the bound.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task.
+# Largest dimension or key set, in rows, that is shipped to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -24,5 +23,39 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """
     if max_rows is None:
         max_rows = BROADCAST_ROW_LIMIT
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if _fits(df, max_rows) else df
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+class KeySet:
+    """The integer keys of a written table, to keep the rows of other tables that have one of them.
+
+    Up to `BROADCAST_ROW_LIMIT` keys are broadcast. More keys are packed: a row
+    (word, bits) stands for 64 neighbouring keys, so keys that are handed out one
+    after the other take a fraction of the rows, and a hundred million of them
+    can still be broadcast. The answer is exact in each form. Keys that are too
+    many and too far apart are shuffled with the rows.
+    """
+
+    def __init__(self, members: DataFrame, key: str):
+        self.keys = members.select(F.col(key).cast("bigint").alias("key"))
+        self.words: DataFrame | None = None
+        self.small = _fits(self.keys, BROADCAST_ROW_LIMIT)
+        if not self.small:
+            words = self.keys.where("key is not null").groupBy(F.expr("shiftright(key, 6)").alias("word")).agg(
+                F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
+            if _fits(words, BROADCAST_ROW_LIMIT):
+                self.words = words
+
+    def rows_of(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of `table` whose `key` is in the set; NULL is never in it."""
+        own = table[key].cast("bigint")
+        if self.words is None:
+            keys = F.broadcast(self.keys) if self.small else self.keys
+            return table.join(keys, own == keys["key"], "left_semi")
+        words = F.broadcast(self.words)
+        bit = F.getbit(words["bits"], own.bitwiseAND(F.lit(63)).cast("int"))
+        return table.join(words, (F.shiftright(own, 6) == words["word"]) & (bit == 1), "left_semi")

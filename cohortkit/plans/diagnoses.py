@@ -40,7 +40,8 @@ def diagnosis_events(tables: Tables, settings: CohortSettings = DEFAULT_COHORT)
     Codes compare exactly (no trimming or case folding). Bag semantics: a
     repeated bridge row or several matching diagnoses repeat the account.
     """
-    return coded_accounts(tables["billing_account_fact"], study_combos(tables, settings), settings)
+    accounts = tables.within("billing_account_fact", settings.window_start, settings.window_end)
+    return coded_accounts(accounts, study_combos(tables, settings), settings)
 
 
 def study_combos(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:

@@ -8,11 +8,10 @@ qualified cohort with left joins, so a patient missing a feature keeps the row
 with NULLs.
 
 Plan shape of the assembly: the cohort (diagnosis summary) is materialized
-once; when its size is under the broadcast bound, each fact table is filtered
-to cohort patients in the scan stage by a broadcast semi join, so only cohort
-rows reach the per-patient shuffles. The feature results are all hash
-partitioned on PatientKey, so the left joins that follow reuse that
-partitioning; the durable-key frailty join comes last.
+once; when its keys fit a broadcast, each fact table is filtered to cohort
+patients in the scan stage. Encounters, orders and procedures of the cohort
+then go through one shuffle, as one table, and one aggregate per patient gives
+all their features (`patient_history`). The durable-key frailty join comes last.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ from cohortkit.functions.text import (
     frailty_parse_failure,
     frailty_percentile_text,
     frailty_score_text,
+    number_in,
 )
 from cohortkit.functions.units import grams_to_kg
-from cohortkit.operators.aggregates import any_match_flag, null_counts
-from cohortkit.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from cohortkit.operators.aggregates import any_match_flag, null_counts, yes_no
+from cohortkit.operators.joins import KeySet, broadcast_if_small
 from cohortkit.operators.latest import latest_per_group
 from cohortkit.plans.diagnoses import diagnosis_events, diagnosis_summary, qualified_cohort
 from cohortkit.settings import DEFAULT_COHORT, FLAG_COLUMNS, CohortSettings
@@ -143,7 +143,7 @@ def frailty_score_trend(values: DataFrame, attribute: str = DEFAULT_COHORT.frail
     rows = split_frailty(frailty_entries(values, attribute).where(F.col("DateValue").isNotNull()))
     scored = rows.select(
         "PatientDurableKey", "DateValue", "Value",
-        F.expr("try_cast(trim(Score) AS double)").alias("ScoreValue"),
+        number_in("Score").alias("ScoreValue"),
     ).where(F.col("ScoreValue").isNotNull())
     entry = F.struct("DateValue", "Value", "ScoreValue")
     per_key = scored.groupBy("PatientDurableKey").agg(
@@ -247,12 +247,37 @@ def latest_procedure_per_category(procedures: DataFrame, settings: CohortSetting
 
 # ---------------------------------------------------------------- assembly
 
-def restrict(facts: DataFrame, members: DataFrame, key: str, small: bool | None = None) -> DataFrame:
-    """Facts of cohort members only, via a semi join on the key; a cohort within the bound is broadcast."""
-    if small is None:
-        small = members.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    keys = members.select(key)
-    return facts.join(F.broadcast(keys) if small else keys, key, "left_semi")
+def restrict(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Facts of cohort members only."""
+    return KeySet(members, key).rows_of(facts, key)
+
+
+def patient_history(tables: Tables, cohort: KeySet, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Per cohort patient: measurements of the last visit, inhaler flags, and procedure flags and dates.
+
+    The same values as `latest_vitals`, `medication_flags` and `procedure_history`,
+    from one union of the three fact tables and one aggregate. A row has NULLs in
+    the columns of the other tables, which the aggregates skip, so a flag stays NULL for
+    a patient without qualifying rows. The newest visit is the greatest, as NULLs
+    sort before every value.
+    """
+    s = settings
+    (ct, _), (pft, _) = s.procedure_categories[:2]
+    classes = [name for name, _ in s.medication_classes]
+    visits = cohort.rows_of(tables.within("encounter_fact", end=s.cutoff), "PatientKey").where(
+        F.col("DateKey") <= s.cutoff).select("PatientKey", F.struct(*VITALS_ORDER).alias("Visit"))
+    orders = qualifying_orders(cohort.rows_of(tables.within("medication_order_fact", end=s.cutoff), "PatientKey"), s).select(
+        "PatientKey", *[F.coalesce(contains_term("GenericName", term, s.ignore_case), F.lit(False)).alias(name)
+                        for name, term in s.medication_classes])
+    events = procedure_events(cohort.rows_of(tables.within("procedure_fact", end=s.cutoff), "PatientKey"), s).select(
+        "PatientKey", "ProcedureDateKey", (F.col("Category") == ct).alias("IsCT"), (F.col("Category") == pft).alias("IsPFT"))
+    rows = visits.unionByName(orders, allowMissingColumns=True).unionByName(events, allowMissingColumns=True)
+    found = rows.groupBy("PatientKey").agg(
+        F.max("Visit").alias("Visit"), *[yes_no(F.bool_or(name)).alias(name) for name in classes],
+        yes_no(F.bool_or("IsCT")).alias("CTChestPerformed"), F.max(F.when(F.col("IsCT"), F.col("ProcedureDateKey"))).alias("CTChestDate"),
+        yes_no(F.bool_or("IsPFT")).alias("PFTPerformed"), F.max(F.when(F.col("IsPFT"), F.col("ProcedureDateKey"))).alias("PFTDate"))
+    return found.select("*", grams_to_kg("Visit.WeightInGrams").alias("WeightInKg"), "Visit.HeightInCentimeters",
+                        "Visit.BodyMassIndex").drop("Visit")
 
 
 def frailty_of(tables: Tables, cohort: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
@@ -290,28 +315,18 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
     """
     s = settings
     summary = materialize(summary)
-    small = summary.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    cohort = KeySet(summary, "PatientKey")
     patients = tables["patient_dim"].where(F.col("AgeInYears").isNotNull())
     # Only keys are broadcast: the summary's code lists have no length limit.
-    base = restrict(patients, summary, "PatientKey", small).join(summary, "PatientKey")
-
-    vitals = latest_vitals(restrict(tables["encounter_fact"], summary, "PatientKey", small), s.cutoff)
-    deprivation = area_deprivation(restrict(tables["patient_dim"], summary, "PatientKey", small),
-                                   tables["area_deprivation_index_fact"])
-    meds = medication_flags(restrict(tables["medication_order_fact"], summary, "PatientKey", small), s)
-    procs = procedure_history(restrict(tables["procedure_fact"], summary, "PatientKey", small), s)
-
-    joined = (
-        base.join(vitals, "PatientKey", "left")
-        .join(deprivation, "PatientKey", "left")
-        .join(meds, "PatientKey", "left")
-        .join(procs, "PatientKey", "left")
-    )
+    base = cohort.rows_of(patients, "PatientKey").join(summary, "PatientKey")
+    ranks = tables["area_deprivation_index_fact"].select("AreaDeprivationIndexKey", "NationalPercentileRank", "StateDecileRank")
+    joined = base.join(patient_history(tables, cohort, s), "PatientKey", "left").join(
+        broadcast_if_small(ranks), "AreaDeprivationIndexKey", "left")
     if with_frailty:
         durable = base.select(F.col("DurableKey").alias("PatientDurableKey")).where(
             F.col("PatientDurableKey").isNotNull()
         )
-        values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey", small)
+        values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
         frailty = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
         joined = joined.join(frailty, F.col("DurableKey") == F.col("PatientDurableKey"), "left")
     return joined.select(*feature_columns(s, with_frailty))

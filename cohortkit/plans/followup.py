@@ -41,7 +41,7 @@ def followup_by_frailty(tables: Tables, settings: CohortSettings = DEFAULT_COHOR
     cohort = materialize(qualified_cohort(diagnosis_events(tables, s), s.min_accounts))
     band = F.coalesce(frailty_tenths("Score"), F.lit(NO_BAND)).alias("Band")
     patients = materialize(frailty_of(tables, cohort, s).select("PatientKey", band))
-    counts = materialize(cohort_visit_counts(cohort_visits(tables["encounter_fact"], patients, s)))
+    counts = materialize(cohort_visit_counts(cohort_visits(tables.within("encounter_fact", s.followup_start, s.followup_end), patients, s)))
 
     per_band = patients.groupBy("Band").agg(F.count(F.lit(1)).alias("Patients"))
     # There are twelve possible bands, so the pairs are listed from the visit types alone.

@@ -33,6 +33,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.text import number_in
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.plans.features import (
     area_deprivation,
@@ -61,11 +62,6 @@ def held_out(key: str, percent: int = HELD_OUT_PERCENT) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < percent
 
 
-def parsed_score(text: str) -> Column:
-    """The score text as a number, NULL when it does not parse."""
-    return F.expr(f"try_cast(trim({text}) AS double)")
-
-
 def patient_features(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """One row per patient of `patient_dim` with the model features (frailty excluded)."""
     s = settings
@@ -136,7 +132,7 @@ def frailty_score_model(tables: Tables, settings: CohortSettings = DEFAULT_COHOR
     """Per patient: the observed numeric frailty score (NULL if missing or unparseable), the model's score and the split."""
     s = settings
     scores = frailty_score(tables["patient_attribute_value_dim"], s.frailty_attribute, s.frailty_cutoff).select(
-        F.col("PatientDurableKey").alias("DurableKey"), parsed_score("Score").alias("ObservedScore"))
+        F.col("PatientDurableKey").alias("DurableKey"), number_in("Score").alias("ObservedScore"))
     rows = patient_features(tables, s).join(scores, "DurableKey", "left")
     # Versions of one person share their score, so they fall on the same side of the split.
     estimator = LinearRegression(regParam=0.01, elasticNetParam=0.0, maxIter=50)

@@ -35,7 +35,9 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_patients_per_measure(extract: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Per measure, the estimated number of distinct non-NULL outside patient ids."""
     rows = extract.where(F.col("PATIENTID").isNotNull())
-    sketches = rows.groupBy("TYPEABBREVIATION").agg(F.theta_sketch_agg("PATIENTID", lg_entries).alias("sketch"))
+    # The sketch skips empty text, so each id gets a character before it.
+    patient = F.concat(F.lit("P"), F.col("PATIENTID"))
+    sketches = rows.groupBy("TYPEABBREVIATION").agg(F.theta_sketch_agg(patient, lg_entries).alias("sketch"))
     return sketches.select(
         "TYPEABBREVIATION", F.round(F.theta_sketch_estimate("sketch")).cast("bigint").alias("Patients"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import BROADCAST_ROW_LIMIT
+from cohortkit.operators.joins import KeySet
 from cohortkit.settings import DEFAULT_COHORT, CohortSettings
 from cohortkit.sources.stores import materialize
 
@@ -22,19 +22,16 @@ def cohort_visits(encounters: DataFrame, cohort: DataFrame,
                   settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Encounters of cohort patients in the follow-up window that have a known visit type.
 
-    The cohort is broadcast to the encounter scan when its row count is under
-    the bound; otherwise both sides are shuffled on PatientKey (adaptive skew
-    handling splits a patient with a very large share of encounters).
+    The cohort's keys are broadcast to the encounter scan, packed if there are
+    many. Only keys beyond that bound are shuffled with the encounters (adaptive
+    skew handling splits a patient with a very large share of them).
     """
     s = settings
     window = encounters.where(
         F.col("DateKey").between(s.followup_start, s.followup_end) & F.col("VisitType").isNotNull()
     ).select(*VISIT_COLUMNS)
     # Checkpointed first, so the size check and the join share one computation of the cohort.
-    members = materialize(cohort.select("PatientKey"))
-    if members.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        members = F.broadcast(members)
-    return window.join(members, "PatientKey", "left_semi")
+    return KeySet(materialize(cohort.select("PatientKey")), "PatientKey").rows_of(window, "PatientKey")
 
 
 def cohort_visit_counts(visits: DataFrame) -> DataFrame:

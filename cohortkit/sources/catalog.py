@@ -15,15 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import is_valid_date_key, month_of
 from cohortkit.sources.schemas import TABLE_NAMES
-from cohortkit.sources.tables import PARTITION, Tables, source_stamp
+from cohortkit.sources.tables import MONTH_KEYS, PARTITION, Tables, source_stamp
 
-MONTH_KEYS = {
-    "billing_account_fact": "CodingDateKey",
-    "encounter_fact": "DateKey",
-    "patient_attribute_value_dim": "DateKey",
-    "medication_order_fact": "OrderedDateKey",
-    "procedure_fact": "ProcedureDateKey",
-}
 DOCUMENT_TABLES = ("docs_rcvd", "docs_rcvd_vtls", "docs_rcvd_dedup_lnk")
 SOURCE_PROPERTY = "cohortkit.source"
 

@@ -13,7 +13,8 @@ import hashlib
 from collections.abc import Iterator, Mapping
 from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.sources.schemas import TABLE_NAMES, table_schema
@@ -22,6 +23,14 @@ from cohortkit.sources.schemas import TABLE_NAMES, table_schema
 # A root that names a catalog database, and the column that published tables are split by.
 CATALOG = "catalog:"
 PARTITION = "Partition"
+# Fact tables that are published by calendar month, and the date key that decides.
+MONTH_KEYS = {
+    "billing_account_fact": "CodingDateKey",
+    "encounter_fact": "DateKey",
+    "patient_attribute_value_dim": "DateKey",
+    "medication_order_fact": "OrderedDateKey",
+    "procedure_fact": "ProcedureDateKey",
+}
 
 
 class SchemaMismatchError(ValueError):
@@ -75,9 +84,8 @@ def source_stamp(spark: SparkSession, root: str, name: str) -> str:
     return hashlib.sha1(repr(_data_files(spark, table_path(root, name))).encode()).hexdigest()[:16]
 
 
-# Table paths whose stored schema was found equal to the declared one, with the
-# fingerprint they had then. A changed file or folder is checked again.
-_CHECKED: dict[tuple[str, str], list] = {}
+# Files of each table path whose stored schema was found equal to the declared one, as they were then.
+_CHECKED: dict[tuple[str, str], set] = {}
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -99,34 +107,50 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
 
 
-def stored_schemas(spark: SparkSession, path: str) -> Iterator[StructType]:
-    """The schema of each Parquet file of a table, read from the files' footers several at a time."""
-    files = [file for file, _, _ in _data_files(spark, path)] or [path]
-    with ThreadPool(min(16, len(files))) as pool:
-        yield from pool.map(lambda file: spark.read.parquet(file).schema, files)
+def stored_schemas(spark: SparkSession, files: list[tuple[str, int, int]]) -> Iterator[StructType]:
+    """The schema of each of the Parquet `files`, read from their footers several at a time."""
+    if files:
+        with ThreadPool(min(16, len(files))) as pool:
+            yield from pool.map(lambda file: spark.read.parquet(file[0]).schema, files)
 
 
-def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
+def in_months(start: int | None, end: int | None) -> Column:
+    """Partitions of months that can hold date keys from `start` to `end`.
+
+    Keys that are no real day have no month and may lie between any two others, so their partition belongs to every range.
+    """
+    month, inside = F.col(PARTITION), F.lit(True)
+    if start is not None:
+        inside &= month >= start // 100
+    if end is not None:
+        inside &= month <= end // 100
+    return month.isNull() | inside
+
+
+def read_table(spark: SparkSession, root: str, name: str, verify: bool = True,
+               start: int | None = None, end: int | None = None) -> DataFrame:
     """Read one table from `root` with its declared schema.
 
     With `verify`, the footer schema of every part file is compared first (a
-    metadata read, no data scan) and a mismatch fails the run. A path already checked is
-    checked again only when the listing of its files has changed since. A folder
+    metadata read, no data scan) and a mismatch fails the run. A file that was
+    checked is checked again only when it has changed since. A folder
     may be split into partition folders; their columns are not read. A root
-    `catalog:<database>` names the tables of a catalog database instead.
+    `catalog:<database>` names the tables of a catalog database instead; of one that
+    is split by month, only months from `start` to `end` are read.
     """
     declared = table_schema(name)
     if root.startswith(CATALOG):
-        table = spark.table(f"{root.removeprefix(CATALOG)}.{name}").drop(PARTITION)
-        check_schema(name, table.schema, declared)
-        return table
+        table = spark.table(f"{root.removeprefix(CATALOG)}.{name}")
+        check_schema(name, table.drop(PARTITION).schema, declared)
+        if name in MONTH_KEYS and (start or end) is not None:
+            table = table.where(in_months(start, end))
+        return table.drop(PARTITION)
     path = table_path(root, name)
     if verify:
-        stamp = _data_files(spark, path)
-        if _CHECKED.get((name, path)) != stamp:
-            for found in stored_schemas(spark, path):
-                check_schema(name, found, declared)
-            _CHECKED[(name, path)] = stamp
+        stamp = set(_data_files(spark, path))
+        for found in stored_schemas(spark, sorted(stamp - _CHECKED.get((name, path), set()))):
+            check_schema(name, found, declared)
+        _CHECKED[(name, path)] = stamp
     return spark.read.schema(declared).parquet(path).select(declared.names)
 
 
@@ -144,6 +168,7 @@ class Tables(Mapping):
         self.root = root
         self.verify = verify
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._read: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, verify: bool = True) -> Tables:
@@ -155,16 +180,26 @@ class Tables(Mapping):
 
     def with_frame(self, name: str, df: DataFrame) -> Tables:
         """A copy in which `name` is served by `df` (for example a stream or a slice)."""
-        copy = Tables(self.spark, self.root, self._frames, self.verify)
-        copy._frames[name] = df
-        return copy
+        return Tables(self.spark, self.root, {**self._frames, name: df}, self.verify)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if self.root is None:
-                raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = read_table(self.spark, self.root, name, self.verify)
-        return self._frames[name]
+        if name in self._frames:
+            return self._frames[name]
+        if self.root is None:
+            raise KeyError(f"table {name!r} was not supplied")
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name, self.verify)
+        return self._read[name]
+
+    def within(self, name: str, start: int | None = None, end: int | None = None) -> DataFrame:
+        """The table, for a reader that filters its date key to `start` to `end` anyway.
+
+        Published tables then leave out the other months. The rows outside the
+        range that are left are the reader's to filter.
+        """
+        if name in self._frames or self.root is None or not self.root.startswith(CATALOG):
+            return self[name]
+        return read_table(self.spark, self.root, name, self.verify, start, end)
 
     def __iter__(self):
         return iter(TABLE_NAMES if self.root is not None else self._frames)

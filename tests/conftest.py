@@ -31,14 +31,6 @@ def spark():
     yield session
 
 
-@pytest.fixture(autouse=True)
-def no_cached_tables(request):
-    """What one test caches must not change the plans of the next."""
-    yield
-    if "spark" in request.fixturenames:
-        request.getfixturevalue("spark").catalog.clearCache()
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -45,6 +45,18 @@ def test_published_tables(spark, odd):
     assert bag(jobs.diagnosis_summary(spark, "catalog:clinic").collect()) == bag(jobs.diagnosis_summary(spark, odd).collect())
 
 
+    # Jobs read the months that their dates ask for, and the rows without a month.
+    visits = jobs.cohort_visits(spark, "catalog:clinic")
+    assert bag(visits.collect()) == bag(jobs.cohort_visits(spark, odd).collect())
+    year = Tables.open(spark, "catalog:clinic").within("encounter_fact", 20230301, 20240229)
+    filters = year._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "202303" in filters and "202402" in filters and f"isnull({PARTITION}" in filters
+    months = [r[PARTITION] for r in counts if r["TableName"] == "encounter_fact"]
+    inside = [m for m in months if m is None or 202303 <= m <= 202402]
+    assert None in months and len(inside) < len(months)
+    assert year.count() == sum(r["Rows"] for r in counts if r["TableName"] == "encounter_fact" and r[PARTITION] in inside)
+
+
 def test_folder_split_by_an_added_column(spark, odd):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = Tables.open(spark, odd)["docs_rcvd_vtls"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql.types import DecimalType, StructField, StructType
 
+from cohortkit.functions.text import number_in
 from cohortkit.plans import diagnoses, features, flowsheet, visits
 from cohortkit.sources.ranges import key_range_scan
 from cohortkit.sources.schemas import table_schema
@@ -259,3 +260,9 @@ def test_stale_days_do_not_depend_on_the_session_time_zone(spark):
             assert [r.DaysBefore for r in flowsheet.stale_readings(lines).collect()] == [546]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_only_plain_numbers_are_scores(spark):
+    texts = ["0.21 ", "1", ".5", "2.", "-1", "NaN", "inf", "1d", "1e3", "0,2", "", " ", None, "1\n2", "٣"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(number_in("t")).collect()] == [0.21, 1.0, 0.5, 2.0, -1.0] + [None] * 10

@@ -43,6 +43,11 @@ def test_distinct_patients_beyond_exact_range(spark):
     assert abs(got["PULSE"] - 60_000) <= 0.05 * 60_000
 
 
+def test_an_empty_id_is_an_id(spark):
+    rows = spark.createDataFrame([("BMI", i) for i in ("", "a", "b", "", None)], "TYPEABBREVIATION string, PATIENTID string")
+    assert [tuple(r) for r in approx_distinct_patients_per_measure(rows).collect()] == [("BMI", 3)]
+
+
 def test_quantiles_have_close_ranks(extract):
     values = {}
     for measure, value in extract.where(F.col("NUMERICVALUE").isNotNull()).select(
