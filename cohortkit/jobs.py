@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import (
     audits,
+    completeness,
     controls,
     diagnoses,
     document_links,
@@ -27,9 +28,12 @@ from cohortkit.plans import (
     followup,
     history,
     models,
+    release,
     sketches,
     stays,
     stored_tables,
+    timeline,
+    unplanned,
     visits,
 )
 from cohortkit.settings import DEFAULT_COHORT, DEFAULT_FLOWSHEET, CohortSettings
@@ -384,6 +388,38 @@ def approx_top_source_organisations(spark: SparkSession, data_dir: str) -> DataF
     return sketches.approx_top_source_organisations(_tables(spark, data_dir)["docs_rcvd_dedup_lnk"])
 
 
+# ---------------------------------------------------------------- research tables
+
+def unplanned_care_by_frailty(spark: SparkSession, data_dir: str,
+                              settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """Share of each frailty band that is still free of unplanned care on each day of follow-up."""
+    return unplanned.unplanned_care_by_frailty(_tables(spark, data_dir), settings)
+
+
+def vitals_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a month's readings have arrived after how many months."""
+    t = _tables(spark, data_dir)
+    return completeness.vitals_completeness(t["docs_rcvd_vtls"], t["docs_rcvd_delivery"])
+
+
+def cohort_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table without what identifies patients.
+
+    The key from study id to patient is written to a table of its own, which must not be shared.
+    """
+    rows = materialize(cohort_features_as_of(spark, data_dir))
+    ids = _published(spark, "cohort_release_key", data_dir, release.study_ids(rows))
+    return _published(spark, "cohort_release", data_dir, release.cohort_release(rows, ids))
+
+
+def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every person's events in date order, and those without a person or a real day to a quarantine table."""
+    events = materialize(timeline.dated_events(_tables(spark, data_dir)))
+    usable = "DurableKey IS NOT NULL AND EventDate IS NOT NULL"
+    _published(spark, "patient_timeline_quarantine", data_dir, events.where(f"NOT ({usable})"))
+    return _published(spark, "patient_timeline", data_dir, timeline.in_order(timeline.with_gaps(events.where(usable))))
+
+
 # ---------------------------------------------------------------- models
 
 def frailty_score_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,11 @@ class KeySet:
     many and too far apart are shuffled with the rows.
     """
 
-    def __init__(self, members: DataFrame, key: str):
+    def __init__(self, members: DataFrame, key: str, small: bool | None = None):
+        """`small` says whether the keys are within the bound, where that is known without counting them."""
         self.keys = members.select(F.col(key).cast("bigint").alias("key"))
         self.words: DataFrame | None = None
-        self.small = _fits(self.keys, BROADCAST_ROW_LIMIT)
+        self.small = _fits(self.keys, BROADCAST_ROW_LIMIT) if small is None else small
         if not self.small:
             words = self.keys.where("key is not null").groupBy(F.expr("shiftright(key, 6)").alias("word")).agg(
                 F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))

@@ -326,7 +326,8 @@ def cohort_features_from_summary(tables: Tables, summary: DataFrame,
         durable = base.select(F.col("DurableKey").alias("PatientDurableKey")).where(
             F.col("PatientDurableKey").isNotNull()
         )
-        values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
+        people = KeySet(durable, "PatientDurableKey", small=cohort.small or None)
+        values = people.rows_of(tables["patient_attribute_value_dim"], "PatientDurableKey")
         frailty = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
         joined = joined.join(frailty, F.col("DurableKey") == F.col("PatientDurableKey"), "left")
     return joined.select(*feature_columns(s, with_frailty))

@@ -59,11 +59,17 @@ TABLE_DDL: dict[str, str] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
 
+# Tables that only single jobs need. They are neither published nor audited with the others.
+FURTHER_DDL: dict[str, str] = {
+    "encounter_admission_fact": "EncounterKey bigint, DepartmentName string, AdmissionType string, DischargeDisposition string",
+    "docs_rcvd_delivery": "DOCUMENT_ID bigint, RECEIVED_DATETIME timestamp_ntz, SRC_ORG_ID bigint",
+}
+
 
 def table_schema(name: str) -> StructType:
     """The declared StructType of a table (every column nullable)."""
     try:
-        ddl = TABLE_DDL[name]
+        ddl = (TABLE_DDL | FURTHER_DDL)[name]
     except KeyError:
         raise KeyError(f"unknown table {name!r}; known tables: {', '.join(TABLE_NAMES)}") from None
     return StructType.fromDDL(ddl)
