@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from cohortkit.llm.words import Words
 
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 #: Western letters, then ASCII marks other than the apostrophe: the tokenizer splits such a word in two there.
 PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([!-&(-/:-@\[-`{-~]+)?")
 TOGETHER = 1000
