@@ -28,6 +28,7 @@ from cohortkit.plans import (
     followup,
     history,
     models,
+    outages,
     release,
     sketches,
     stays,
@@ -42,6 +43,7 @@ from cohortkit.sources.ranges import key_range_scan, kth_smallest_distinct
 from cohortkit.sources.stores import materialize, output_path, publish, run_location
 from cohortkit.sources.tables import Tables
 from cohortkit.streaming import cohort as cohort_stream
+from cohortkit.streaming import deliveries as delivery_stream
 from cohortkit.streaming import flowsheet as flowsheet_stream
 
 
@@ -396,6 +398,17 @@ def unplanned_care_by_frailty(spark: SparkSession, data_dir: str,
     return unplanned.unplanned_care_by_frailty(_tables(spark, data_dir), settings)
 
 
+def unplanned_care_hazard(spark: SparkSession, data_dir: str,
+                          settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """How much frailty, age and sex raise the risk of unplanned care in the follow-up year."""
+    return unplanned.unplanned_care_hazard(_tables(spark, data_dir), settings)
+
+
+def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of more than 30 days in which a sending organisation delivered nothing."""
+    return outages.silent_spells(outages.delivery_days(_tables(spark, data_dir)["docs_rcvd_delivery"]))
+
+
 def vitals_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a month's readings have arrived after how many months."""
     t = _tables(spark, data_dir)
@@ -516,5 +529,9 @@ def daily_measure_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
         spark, data_dir, run_location(spark, "daily_measure_counts_stream", data_dir))
 
 
+def sender_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_stream.run_sender_outages(spark, data_dir, run_location(spark, "sender_outages_stream", data_dir))
+
+
 def latest_measure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowsheet_stream.run_latest_measure(spark, data_dir, run_location(spark, "latest_measure_stream", data_dir))

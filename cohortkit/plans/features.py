@@ -280,16 +280,20 @@ def patient_history(tables: Tables, cohort: KeySet, settings: CohortSettings = D
                         "Visit.BodyMassIndex").drop("Visit")
 
 
-def frailty_of(tables: Tables, cohort: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
-    """Cohort patients with a recorded age and the score text of their frailty entry (NULL without one)."""
+def frailty_of(tables: Tables, cohort: DataFrame, settings: CohortSettings = DEFAULT_COHORT,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cohort patients with a recorded age and the score text of their frailty entry (NULL without one).
+
+    `keep` names further columns of `patient_dim` to return.
+    """
     s = settings
     patients = restrict(tables["patient_dim"].where(F.col("AgeInYears").isNotNull()), cohort, "PatientKey").select(
-        "PatientKey", F.col("DurableKey").alias("PatientDurableKey")
+        "PatientKey", F.col("DurableKey").alias("PatientDurableKey"), *keep
     )
     durable = patients.where(F.col("PatientDurableKey").isNotNull())
     values = restrict(tables["patient_attribute_value_dim"], durable, "PatientDurableKey")
     scores = frailty_score(values, s.frailty_attribute, s.frailty_cutoff, s.strict_frailty)
-    return patients.join(scores, "PatientDurableKey", "left").select("PatientKey", "Score")
+    return patients.join(scores, "PatientDurableKey", "left").select("PatientKey", "Score", *keep)
 
 
 def feature_columns(settings: CohortSettings = DEFAULT_COHORT, with_frailty: bool = True) -> list[str | Column]:

@@ -1,4 +1,4 @@
-"""How long cohort patients stay free of unplanned care in the follow-up year."""
+"""How long cohort patients stay free of unplanned care in the follow-up year, and what raises their risk."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from cohortkit.operators.joins import KeySet
 from cohortkit.plans.diagnoses import diagnosis_events, qualified_cohort
 from cohortkit.plans.features import frailty_of
 from cohortkit.plans.followup import NO_BAND, frailty_tenths
+from cohortkit.plans.hazards import fit_hazards
 from cohortkit.settings import DEFAULT_COHORT, CohortSettings
 from cohortkit.sources.stores import materialize
 from cohortkit.sources.tables import Tables
@@ -36,6 +37,17 @@ def first_outcomes(tables: Tables, patients: DataFrame, settings: CohortSettings
         F.min(event).alias("Event"), F.min(F.when(F.col("Died"), F.date_diff("Last", start))).alias("Death"))
 
 
+def followed(tables: Tables, patients: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """The patients alive at the start of follow-up, the day each leaves (NULL: stays to the end), and whether with an event.
+
+    A patient leaves with the first unplanned encounter or after the day of death; on that day an event still counts.
+    """
+    outcomes = first_outcomes(tables, patients, settings)
+    alive = patients.join(outcomes, "PatientKey", "left").where("Death IS NULL OR Death >= 0")
+    return alive.select(*[alive[c] for c in patients.columns], F.least("Event", "Death").alias("Day"),
+                        F.expr("coalesce(Event <= coalesce(Death, Event), false)").alias("HadEvent"))
+
+
 def unplanned_care_by_frailty(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Per frailty band and day with such events: patients at risk, events, and the share still free of unplanned care.
 
@@ -48,12 +60,28 @@ def unplanned_care_by_frailty(tables: Tables, settings: CohortSettings = DEFAULT
     cohort = materialize(qualified_cohort(diagnosis_events(tables, s), s.min_accounts))
     band = F.coalesce(frailty_tenths("Score"), F.lit(NO_BAND)).alias("Band")
     patients = materialize(frailty_of(tables, cohort, s).select("PatientKey", band))
-    followed = patients.join(first_outcomes(tables, patients, s), "PatientKey", "left").where("Death IS NULL OR Death >= 0")
-    counted = followed.groupBy("Band", F.least("Event", "Death").alias("Day")).agg(
-        F.count(F.lit(1)).alias("Leaving"), F.count(F.when(F.expr("Event <= coalesce(Death, Event)"), 1)).alias("Events"))
+    counted = followed(tables, patients, s).groupBy("Band", "Day").agg(
+        F.count(F.lit(1)).alias("Leaving"), F.count_if("HadEvent").alias("Events"))
     # Those who stay to the end have no day and come last.
     later = Window.partitionBy("Band").orderBy(F.col("Day").desc_nulls_first())
     days = counted.select("Band", "Day", "Events", F.sum("Leaving").over(later).alias("AtRisk")).where("Events > 0")
     free = F.product(1 - F.col("Events") / F.col("AtRisk")).over(Window.partitionBy("Band").orderBy("Day"))
     return days.select(F.when(F.col("Band") != NO_BAND, F.col("Band") / F.lit(10)).cast("decimal(2,1)").alias("FrailtyBand"),
                        "Day", "AtRisk", "Events", free.alias("ShareFree"))
+
+
+def unplanned_care_hazard(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """How much a tenth of frailty score, ten years of age and male sex each multiply the risk of unplanned care.
+
+    A proportional-hazards model over the patients of `unplanned_care_by_frailty`
+    who have a frailty band and are recorded as female or male. The estimates are NULL where the
+    patients do not determine them, for example if all are of one sex.
+    """
+    s = settings.with_(cutoff=settings.window_end, frailty_cutoff=settings.window_end)
+    cohort = materialize(qualified_cohort(diagnosis_events(tables, s), s.min_accounts))
+    known = frailty_of(tables, cohort, s, keep=("AgeInYears", "Sex")).where(
+        frailty_tenths("Score").isNotNull() & F.col("Sex").isin("Female", "Male"))
+    patients = materialize(known.select(
+        "PatientKey", (F.btrim("Score", F.lit(" ")).cast("double") * 10).alias("Frailty"),
+        (F.col("AgeInYears").cast("double") / 10).alias("Age"), (F.col("Sex") == "Male").cast("double").alias("Male")))
+    return fit_hazards(followed(tables, patients, s), ["Frailty", "Age", "Male"])

@@ -18,7 +18,7 @@ a long-running deployment passes a processing-time trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,11 +47,16 @@ def append_to_parquet(stream: DataFrame, path: str, checkpoint: str,
 
 
 def upsert_changes(stream: DataFrame, path: str, checkpoint: str,
-                   trigger: dict | None = None, wait: bool = True):
-    """Write the rows each micro-batch updates as that micro-batch's change batch at `path`."""
+                   trigger: dict | None = None, wait: bool = True, then: Callable[[], object] | None = None):
+    """Write the rows each micro-batch updates as that micro-batch's change batch at `path`.
+
+    `then` runs after each write, before the micro-batch is committed, so it runs again if it was stopped.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, path, batch_id)
+        if then is not None:
+            then()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     query = _start(writer, trigger).start()
