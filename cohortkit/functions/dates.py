@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,18 @@ def key_of(c: str | Column) -> Column:
     """The yyyyMMdd key of a calendar day."""
     d = _col(c)
     return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
+
+
+def backwards(end: int, months: int = 3, rounds: int = 4) -> Iterator[tuple[int | None, int]]:
+    """Ranges of date keys that lie next to each other, from `end` to the beginning of time.
+
+    The first ends with `end` and begins `months` - 1 months before; each next one has twice as many months, and the last no start. Ranges
+    begin at day 0 of a month, so keys that are no real day lie in exactly one of them too.
+    """
+    first = end // 10000 * 12 + end // 100 % 100 - 1
+    for n in range(rounds):
+        first -= months * 2 ** n - (n == 0)
+        start = (first // 12 * 100 + first % 12 + 1) * 100
+        yield start, end
+        end = start - 1
+    yield None, end

@@ -16,9 +16,12 @@ all their features (`patient_history`). The durable-key frailty join comes last.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.dates import backwards
 from cohortkit.functions.text import (
     first_match_label,
     contains_term,
@@ -60,6 +63,25 @@ def latest_vitals(encounters: DataFrame, cutoff: int = DEFAULT_COHORT.cutoff) ->
     )
 
 
+def latest_vitals_of(tables: Tables, patients: DataFrame, cutoff: int = DEFAULT_COHORT.cutoff) -> DataFrame:
+    """`latest_vitals` of the `patients` (a written table of their keys).
+
+    Of a table that is split by month the newest months are read first, and older
+    ones only for the patients who have no visit yet. Each search goes back twice as far as the last.
+    """
+    if not tables.has_months("encounter_fact"):
+        return latest_vitals(restrict(tables["encounter_fact"], patients, "PatientKey"), cutoff)
+    found, missing = [], patients
+    for start, end in backwards(cutoff):
+        visits = restrict(tables.within("encounter_fact", start, end), missing, "PatientKey")
+        visits = visits if start is None else visits.where(F.col("DateKey") >= start)
+        found.append(materialize(latest_vitals(visits, end)))
+        missing = materialize(missing.join(found[-1], "PatientKey", "left_anti"))
+        if missing.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
+
+
 def recent_visits(encounters: DataFrame, cutoff: int = DEFAULT_COHORT.cutoff, n: int = 3) -> DataFrame:
     """Each patient's `n` most recent encounters on or before `cutoff`, numbered 1 (newest) to n."""
     visits = encounters.where(F.col("PatientKey").isNotNull() & (F.col("DateKey") <= cutoff))
@@ -75,8 +97,7 @@ def cohort_vitals_as_of(tables: Tables, as_of: int = DEFAULT_COHORT.cutoff,
                         settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
     """Every qualified patient with the measurements of their last visit on or before `as_of`."""
     cohort = materialize(qualified_cohort(diagnosis_events(tables, settings), settings.min_accounts))
-    encounters = restrict(tables["encounter_fact"], cohort, "PatientKey")
-    vitals = latest_vitals(encounters, as_of)
+    vitals = latest_vitals_of(tables, cohort, as_of)
     return cohort.join(vitals, "PatientKey", "left").select(
         "PatientKey", "EncounterDateKey", "WeightInGrams", "HeightInCentimeters", "BodyMassIndex", "WeightInKg"
     )

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.sources.stores import materialize
+
+# Quantiles are off by at most one in so many ranks.
+QUANTILE_ACCURACY = 10_000
+
 
 def in_key_range(key: str | Column, lower: int | None, upper: int | None) -> Column:
     """`lower < key <= upper`; a missing bound leaves that side open."""
@@ -32,12 +37,11 @@ def key_range_scan(df: DataFrame, key: str, lower: int | None, upper: int | None
 def kth_smallest_distinct(df: DataFrame, key: str, k: int | None = None) -> int | None:
     """The k-th smallest distinct non-NULL value of `key` (default: the lower median).
 
-    With n distinct values the default k is ceil(n/2). The answer is exact but
-    nothing is gathered into one task: an approximate quantile narrows the
-    search to a value whose exact rank is then counted, and the remaining gap of
-    a few ranks is closed with a small distributed top-k.
+    With n distinct values the default k is ceil(n/2). The distinct values are
+    written once. Approximate quantiles then name a narrow range that holds the k-th
+    value; the values below it are counted and only those in it are sorted.
     """
-    values = df.select(F.col(key).alias("v")).where(F.col("v").isNotNull()).distinct()
+    values = materialize(df.select(F.col(key).alias("v")).where(F.col("v").isNotNull()).distinct())
     n = values.count()
     if n == 0:
         return None
@@ -45,13 +49,11 @@ def kth_smallest_distinct(df: DataFrame, key: str, k: int | None = None) -> int
         k = (n + 1) // 2
     if not 1 <= k <= n:
         raise ValueError(f"k={k} outside 1..{n}")
-    guess = values.agg(F.percentile_approx("v", k / n, 1_000_000).alias("g")).first()["g"]
-    rank = values.where(F.col("v") <= F.lit(guess)).count()
-    if rank == k:
-        return guess
-    if rank > k:
-        # The (rank - k + 1)-th largest value at or below the guess.
-        rows = values.where(F.col("v") <= F.lit(guess)).orderBy(F.col("v").desc()).limit(rank - k + 1)
-        return rows.agg(F.min("v")).first()[0]
-    rows = values.where(F.col("v") > F.lit(guess)).orderBy("v").limit(k - rank)
-    return rows.agg(F.max("v")).first()[0]
+    margin = 2 / QUANTILE_ACCURACY
+    around = [max(k / n - margin, 0.0), min(k / n + margin, 1.0)]
+    low, high = values.agg(F.percentile_approx("v", around, QUANTILE_ACCURACY)).first()[0]
+    below, inside = values.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v").between(low, high))).first()
+    part, place = values.where(F.col("v").between(low, high)), k - below
+    if not 1 <= place <= inside:  # the quantiles were further off than promised
+        part, place = values, k
+    return part.orderBy("v").offset(place - 1).first()["v"]

@@ -191,13 +191,17 @@ class Tables(Mapping):
             self._read[name] = read_table(self.spark, self.root, name, self.verify)
         return self._read[name]
 
+    def has_months(self, name: str) -> bool:
+        """Whether the table is split by month, so that `within` leaves out what lies outside its range."""
+        return name in MONTH_KEYS and name not in self._frames and (self.root or "").startswith(CATALOG)
+
     def within(self, name: str, start: int | None = None, end: int | None = None) -> DataFrame:
         """The table, for a reader that filters its date key to `start` to `end` anyway.
 
         Published tables then leave out the other months. The rows outside the
         range that are left are the reader's to filter.
         """
-        if name in self._frames or self.root is None or not self.root.startswith(CATALOG):
+        if not self.has_months(name):
             return self[name]
         return read_table(self.spark, self.root, name, self.verify, start, end)
 
