@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension or key set, in rows, that is shipped to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of keys that is written into a query as a filter.
+LISTED_KEYS = 1_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -30,6 +32,20 @@ def _fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def join_selected(table: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """`table` joined on `key` to the few rows selected from a dimension.
+
+    Up to `LISTED_KEYS` keys are also written out as a filter on `table`. It
+    reaches the scan, and it tells Spark that few rows of `table` are left, so
+    that Spark can build a Bloom filter from them for a join that follows.
+    """
+    keys = [row[0] for row in dimension.select(key).limit(LISTED_KEYS + 1).collect()]
+    if len(keys) > LISTED_KEYS:
+        return table.join(broadcast_if_small(dimension), key)
+    small = F.broadcast(dimension) if len(keys) <= BROADCAST_ROW_LIMIT else dimension
+    return table.where(F.col(key).isin(keys)).join(small, key)
+
+
 class KeySet:
     """The integer keys of a written table, to keep the rows of other tables that have one of them.
 

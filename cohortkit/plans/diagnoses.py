@@ -9,7 +9,9 @@ a patient qualifies with at least `min_accounts` distinct accounts among them.
 Plan shape: the terminology table is a fixed-size dimension, so the handful of
 rows for the study codes is broadcast (after a size check) into the bridge
 scan; the bridge rows that survive are joined to the window-filtered accounts
-on the combination key. Per-patient results are built from per-account and
+on the combination key. Where the accounts are large, Spark filters their scan
+by a Bloom filter of the surviving combinations, so few accounts are shuffled.
+Per-patient results are built from per-account and
 per-code partial aggregates, so a patient holding a large share of all
 accounts is combined map-side and no group's raw rows are ever gathered.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import month_of
 from cohortkit.functions.text import clean_code, sorted_join
-from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.operators.joins import broadcast_if_small, join_selected
 from cohortkit.settings import DEFAULT_COHORT, CohortSettings
 from cohortkit.sources.stores import materialize
 from cohortkit.sources.tables import Tables
@@ -48,10 +50,10 @@ def study_combos(tables: Tables, settings: CohortSettings = DEFAULT_COHORT) -> D
     """(DiagnosisComboKey, Code) for every bridge row whose diagnosis has a study code.
 
     The few terminology rows of the study codes are broadcast (size checked)
-    into the bridge scan, so the bridge is read once without a shuffle.
+    into the bridge scan, which their keys filter, so the bridge is not shuffled.
     """
-    terms = broadcast_if_small(code_terms(tables, settings.code_system, settings.codes))
-    return tables["diagnosis_bridge"].join(terms, "DiagnosisKey").select("DiagnosisComboKey", "Code")
+    terms = code_terms(tables, settings.code_system, settings.codes)
+    return join_selected(tables["diagnosis_bridge"], terms, "DiagnosisKey").select("DiagnosisComboKey", "Code")
 
 
 def coded_accounts(accounts: DataFrame, combos: DataFrame, settings: CohortSettings = DEFAULT_COHORT) -> DataFrame:
@@ -98,24 +100,27 @@ def qualified_cohort(events: DataFrame, min_accounts: int = 2) -> DataFrame:
 def diagnosis_summary(events: DataFrame, min_accounts: int = 2) -> DataFrame:
     """Per qualified patient: first coding date and the sorted list of event codes.
 
-    Reads the events once: accounts with the same codes are counted together,
-    and the list is written out from those counts.
+    Events are counted per patient and code, then per patient, so a patient with
+    very many accounts reaches each shuffle as one row per code and task. Two
+    distinct accounts exist exactly when the least and the greatest differ; a
+    higher `min_accounts` needs the accounts themselves, and so a further grouping.
     """
-    accounts = events.where(F.col("PatientKey").isNotNull()).groupBy("PatientKey", "BillingAccountKey").agg(
-        F.min("CodingDateKey").alias("FirstDate"), F.array_sort(F.collect_list("ICD_Code")).alias("Codes")
+    per_code = events.where(F.col("PatientKey").isNotNull()).groupBy("PatientKey", "ICD_Code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("CodingDateKey").alias("FirstDate"),
+        F.min("BillingAccountKey").alias("LeastAccount"),
+        F.max("BillingAccountKey").alias("GreatestAccount"),
     )
-    alike = accounts.groupBy("PatientKey", "Codes").agg(
-        F.min("FirstDate").alias("FirstDate"), F.count(F.lit(1)).alias("Accounts")
-    )
-    patients = alike.groupBy("PatientKey").agg(
-        F.min("FirstDate").alias("FirstBillingDate"), F.sum("Accounts").alias("Accounts"),
-        F.collect_list(F.struct("Codes", "Accounts")).alias("Lists"),
-    )
-    codes = F.flatten(F.flatten(F.transform(
-        "Lists", lambda x: F.array_repeat(x.getField("Codes"), x.getField("Accounts").cast("int")))))
-    return patients.where(F.col("Accounts") >= min_accounts).select(
-        "PatientKey", "FirstBillingDate", F.concat_ws(", ", F.array_sort(codes)).alias("ICD_Codes")
+    patients = per_code.groupBy("PatientKey").agg(
+        F.min("FirstDate").alias("FirstBillingDate"),
+        (F.min("LeastAccount") < F.max("GreatestAccount")).alias("Several"),
+        sorted_join(F.collect_list(F.struct(F.col("ICD_Code").alias("value"), F.col("n")))).alias("ICD_Codes"),
     )
+    if min_accounts == 2:
+        patients = patients.where("Several")
+    elif min_accounts > 2:
+        patients = patients.join(qualified_cohort(events, min_accounts), "PatientKey", "left_semi")
+    return patients.select("PatientKey", "FirstBillingDate", "ICD_Codes")
 
 
 def single_account_patients(events: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ account sets, per-reading source aggregates) grows with the data and is kept
 in RocksDB, off the executor heap, with changelog checkpointing so a commit
 uploads only the changed keys.
 
+Before a join that shuffles a large table, Spark may filter that table by a
+Bloom filter of the other side's keys. By default it does so only if the other
+side's files are tiny. Here they may be large, as few of their rows are left
+once a study's codes are selected, and the filter has room for about 4 million keys.
+
 Shuffle width is left to the deployment: size `spark.sql.shuffle.partitions`
 (or `spark.sql.adaptive.coalescePartitions.initialPartitionNum`) so that the
 largest shuffle gives partitions of about the advisory size, and let adaptive
@@ -24,6 +29,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "50g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":

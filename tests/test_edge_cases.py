@@ -56,6 +56,12 @@ def test_diagnosis_summary_keeps_repeated_codes(coded):
     assert got == {1: (20210328, "F41.0, F41.0"), 4: (20220101, "F41.0, F41.0, F41.0")}
 
 
+@pytest.mark.parametrize("min_accounts, patients", [(1, [1, 2, 3, 4]), (2, [1, 4]), (3, [])])
+def test_diagnosis_summary_has_the_patients_of_the_cohort(coded, min_accounts, patients):
+    assert sorted(r[0] for r in diagnoses.diagnosis_summary(coded, min_accounts).collect()) == patients
+    assert sorted(r[0] for r in diagnoses.qualified_cohort(coded, min_accounts).collect()) == patients
+
+
 # ---------------------------------------------------------------- vitals
 
 def encounter(key, patient, date, grams=None, visit_type="Office Visit"):

@@ -51,6 +51,33 @@ def test_summary_reads_accounts_and_bridge_once(spark, sf0001):
     assert text.count("ReadSchema") == 3  # accounts, bridge and terminology
 
 
+def test_summary_shuffles_events_twice(spark, sf0001):
+    text = plan_text(jobs.diagnosis_summary(spark, sf0001))
+    after_join = text.split("Join")[0]
+    assert after_join.count("Exchange hashpartitioning") == 2
+
+
+def test_large_accounts_are_filtered_before_their_shuffle(spark, sf001):
+    """With broadcasts off, only accounts with a study combination are shuffled, whatever the size of the bridge."""
+    expected = sorted(jobs.diagnosis_events(spark, sf001).collect())
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        events = jobs.diagnosis_events(spark, sf001)
+        text = plan_text(events)
+        assert sorted(events.collect()) == expected
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    filters = [line for line in text.splitlines() if "might_contain" in line]
+    assert len(filters) == 1 and "CodingDateKey" in filters[0]
+
+
 @pytest.mark.parametrize("name", ["latest_vitals", "frailty_score", "recent_visits"])
 def test_latest_rows_are_limited_before_the_shuffle(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
