@@ -211,13 +211,15 @@ def group_sliced_extract(tables: Tables, groups: DataFrame, slices: Sequence[int
 
     `groups` maps DOCUMENT_ID to ComponentId (the least document of the
     documents tied by shared readings). All links of a reading lie in one
-    group, so every reading resolves from all of its links.
+    group, so every reading resolves from all of its links. Only the range of
+    ids that these documents span is read from the tables.
     """
     slice_of = groups.select("DOCUMENT_ID", group_slice("ComponentId", width).alias(SLICE)).where(
         F.col(SLICE).isin(list(slices)))
+    least, greatest = slice_of.agg(F.min("DOCUMENT_ID"), F.max("DOCUMENT_ID")).first()
 
     def part(name: str) -> DataFrame:
-        return tables[name].join(slice_of, "DOCUMENT_ID")
+        return tables[name].where(F.col("DOCUMENT_ID").between(least, greatest)).join(slice_of, "DOCUMENT_ID")
 
     live = live_headers(part("docs_rcvd"), settings)
     sources = resolved_sources(part("docs_rcvd_dedup_lnk"), settings, by=[SLICE])

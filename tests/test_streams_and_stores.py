@@ -179,3 +179,18 @@ def test_group_backfill_adds_up_to_the_full_extraction(spark, request, monkeypat
     result = backfill_by_groups(spark, tables, location, width=width, slices_per_job=2)
     assert bag(result.collect()) == want
     assert bag(backfill_by_groups(spark, tables, location, width=width).collect()) == want
+
+
+def test_group_slices_read_only_their_documents(spark, sf0001):
+    tables = Tables.open(spark, sf0001)
+    groups = spark.createDataFrame([(7, 7), (10, 10), (12, 10), (25, 25)], "DOCUMENT_ID bigint, ComponentId bigint")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        rows = stored_tables.group_sliced_extract(tables, groups, [1], width=10)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = "GreaterThanOrEqual(DOCUMENT_ID,10), LessThanOrEqual(DOCUMENT_ID,12)"
+    assert plan.count(pushed) == len(stored_tables.SLICED)
+    # A slice without documents has no rows.
+    assert stored_tables.group_sliced_extract(tables, groups, [99], width=10).isEmpty()
