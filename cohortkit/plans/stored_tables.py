@@ -6,8 +6,9 @@
   that left. A rerun over unchanged input writes nothing.
 * `replace_by_group`: stored rows are owned by a group key (a document); a
   group whose bag of rows differs is replaced whole, and a group that now has
-  no rows gets a tombstone. Bags are compared exactly, by counting rows per
-  distinct value on both sides and joining NULL-safely on every column.
+  no rows gets a tombstone. Bags are compared by a stamp for each group: the
+  number of its rows and the sums of two 64-bit hashes of them. So only stamps
+  are shuffled, and the first run has nothing to compare and writes at once.
 * `backfill_by_slices`: extracts consecutive key slices into one output,
   recording finished slices so a restarted run skips them. Several slices run
   as one Spark job: the slice number is a column, source resolution groups by
@@ -16,8 +17,8 @@
   dynamic partition overwrite, so a slice rerun after a stop replaces its
   earlier attempt instead of adding to it.
 
-The change to write is materialized (checkpointed) before it is written, so
-it is computed once and a lost executor does not recompute the comparison.
+What has changed is materialized (checkpointed) before it is written, so it is
+computed once and a lost executor does not recompute the comparison.
 """
 
 from __future__ import annotations
@@ -66,22 +67,37 @@ def upsert_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: Sequenc
     return changelog.current_by_key(changelog.read_changes(spark, path, schema), keys)
 
 
+def group_stamps(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """A stamp of the rows of each group of `keys`; it does not depend on their order."""
+    values = [F.col(c) for c in rows.columns if c not in keys]
+    # Spark's hash passes over NULL, so where a row has NULL is hashed too.
+    hashes = [F.xxhash64(F.lit(seed), *values, *[v.isNull() for v in values]).cast("decimal(20,0)") for seed in (1, 2)]
+    return rows.groupBy(*keys).agg(F.struct(F.count(F.lit(1)), *[F.sum(h) for h in hashes]).alias(name))
+
+
 def replace_by_group(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make the stored table at `path` hold exactly `rows`, replacing whole groups of `keys`; return it."""
-    rows = materialize(rows)
+    """Make the stored table at `path` hold exactly `rows`, replacing whole groups of `keys`; return it.
+
+    Where groups of a stored table have changed, `rows` are computed a second
+    time to write these groups.
+    """
     schema = rows.schema
-    cols = rows.columns
-    current = changelog.current_by_group(changelog.read_changes(spark, path, schema), keys)
-    new_counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    old_counts = current.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    on = [new_counts[c].eqNullSafe(old_counts[c]) for c in cols]
-    diff = new_counts.join(old_counts, on, "full_outer").where(~new_counts["_n"].eqNullSafe(old_counts["_n"]))
-    changed = diff.select(*[F.coalesce(new_counts[k], old_counts[k]).alias(k) for k in keys]).distinct()
-    changed = broadcast_if_small(materialize(changed))
-    replaced = rows.join(changed, list(keys), "left_semi").withColumn(changelog.DELETED, F.lit(False))
-    emptied = changed.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-    delta = replaced.unionByName(changelog.tombstones(emptied, schema))
-    _write_if_any(spark, delta, path, schema)
+    last = changelog.last_batch(spark, path, schema)
+    if last < 0:
+        changelog.write_batch(rows, path, 0)
+    else:
+        new = group_stamps(rows, keys, "_new")
+        stored = changelog.current_by_group(changelog.read_changes(spark, path, schema), keys)
+        old, same = changelog.apart(group_stamps(stored, keys, "_old"), keys)
+        differ = new.join(old, same, "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
+        gone = F.col("_new").isNull()
+        changed = materialize(differ.select(
+            *[F.when(gone, F.col(f"_key_{k}")).otherwise(F.col(k)).alias(k) for k in keys], gone.alias("_gone")))
+        if not changed.isEmpty():
+            present, same = changelog.apart(changed.where(~F.col("_gone")), keys)
+            replaced = rows.join(broadcast_if_small(present), same, "left_semi").withColumn(changelog.DELETED, F.lit(False))
+            emptied = changelog.tombstones(changed.where("_gone").select(*keys), schema)
+            changelog.write_batch(replaced.unionByName(emptied), path, last + 1, deleted=None)
     return changelog.current_by_group(changelog.read_changes(spark, path, schema), keys)
 
 

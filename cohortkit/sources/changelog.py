@@ -10,8 +10,8 @@ Two read forms give the current contents:
 
 * keyed by a unique key: the newest row of each key, unless it is a tombstone;
 * keyed by a group (all rows of a document): the rows of each group's newest
-  batch, found with a per-group hash aggregate and a semi join, so a group with
-  a large share of the rows is never gathered into one window partition.
+  batch. Only groups that several batches have need a look, and their keys are
+  written once and broadcast, so the rows themselves are not shuffled.
 
 Writes cost the size of the change, not of the table.
 """
@@ -19,13 +19,16 @@ Writes cost the size of the change, not of the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.latest import latest_per_group
+from cohortkit.sources.stores import materialize
 
 BATCH = "_batch"
 DELETED = "_deleted"
@@ -78,9 +81,15 @@ def current_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.where(~F.col(DELETED)).drop(DELETED, BATCH)
 
 
+def apart(groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """`groups` with other names for `keys`, and the condition that joins them to rows; NULL is a key like any other."""
+    names = {k: f"_key_{k}" for k in keys}
+    return groups.withColumnsRenamed(names), reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()])
+
+
 def current_by_group(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of each group's newest batch, tombstones removed."""
-    newest = changes.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    rows = changes.join(newest, [*keys, BATCH], "left_semi")
-    return rows.where(~F.col(DELETED)).drop(DELETED, BATCH)
-
+    batches = changes.groupBy(*keys).agg(F.min(BATCH).alias("_first"), F.max(BATCH).alias("_newest"))
+    replaced, same = apart(materialize(batches.where("_first < _newest").drop("_first")), keys)
+    older = same & (F.col(BATCH) < F.col("_newest"))
+    return changes.where(~F.col(DELETED)).join(broadcast_if_small(replaced), older, "left_anti").drop(DELETED, BATCH)

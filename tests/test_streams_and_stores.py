@@ -114,6 +114,24 @@ def test_replace_whole_documents(spark):
     assert changelog.last_batch(spark, path, new.schema) == batches
 
 
+def test_stored_documents_are_read_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("cohortkit.plans.stored_tables.materialize", lambda df: df if "VALUE" not in df.columns else pytest.fail("rows were written twice"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    schema = "NUMERICBASEID bigint, TYPEABBREVIATION string, VALUE string"
+    old = spark.createDataFrame([(1, "BMI", "20.00"), (None, "TEMP", "98.60"), (2, "BP", None)], schema)
+    # Values change places with NULL in document 2, and the rows without a document change too.
+    new = spark.createDataFrame([(1, "BMI", "20.00"), (None, "TEMP", "99.00"), (2, None, "BP")], schema)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (old, new):
+            result = replace_by_group(spark, path, rows, ["NUMERICBASEID"])
+            assert bag(result.collect()) == bag(rows.collect())
+            assert "hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_backfill_resumes_after_finished_slices(spark, sf0001):
     tables = Tables.open(spark, sf0001)
     ids = sorted(r[0] for r in tables["docs_rcvd_vtls"].select("DOCUMENT_ID").distinct().collect())
