@@ -3,6 +3,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cohortkit.llm import compression_bands as bands
@@ -76,3 +77,19 @@ def test_fitted_bands_reject_bad_texts_that_were_not_learned_from(spark, sf001):
     kept = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.9 and kept[0] < 0.7, kept
     assert bands.fit(docs, labels.limit(0)).chunks == tuple(bands.CHUNK_BANDS)
+
+
+def test_bands_come_from_every_good_text(spark):
+    """Seven thousand alike texts and a few dozen others: each of them moves the ends of its band."""
+    draw = odd_rows.random.Random(5)
+    texts = [odd_rows.prose(300, draw.random())[:300] if n % 100 else "ab " * 100 for n in range(7000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    limits = bands.fit(docs, labels)
+    sizes = np.array([len(t.encode()) for t in texts])
+    ratio = bands.CompressionLimits().verdicts([t.encode() for t in texts])[0]
+    for (least, low, high), below in zip(limits.bands, [*(b[0] for b in limits.bands[1:]), np.inf]):
+        own = ratio[(sizes >= least) & (sizes < below)]
+        if len(own) >= bands.FEW:
+            want = np.quantile(own, [bands.TAIL, 1 - bands.TAIL]) * [1 - bands.SLACK, 1 + bands.SLACK]
+            assert np.allclose([low, high], want, atol=2 / bands.STEPS, rtol=0)
