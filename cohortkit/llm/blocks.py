@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.words import mixed
+from cohortkit.llm.words import mixed, release
 
 #: Bytes of text in a block, and bytes of text whose windows one part of the hash range answers for.
 BLOCK_BYTES, PART_BYTES = 4_000_000, 16_000_000
@@ -48,6 +48,7 @@ def blocked(documents: DataFrame, columns: list[str] = ()) -> tuple[DataFrame, i
 
 def in_order(rows: pa.Table) -> pa.Table:
     """The rows of a block in an order that does not depend on how they arrived."""
+    release()
     return rows.combine_chunks().sort_by([("doc_id", "ascending"), ("digest", "ascending")]).combine_chunks()
 
 

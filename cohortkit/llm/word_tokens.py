@@ -9,6 +9,7 @@ where it ends.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -67,6 +68,8 @@ class WordTokens(KnownWords):
 
     def __init__(self, definition: str) -> None:
         super().__init__()
+        # Spark gives a task one core. Threads of the tokenizer would add no speed, and each keeps memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         # The definition is large, and parsing all of it would leave each worker with more memory than it needs.
         suffix = re.search(r'"end_of_word_suffix":\s*"([^"]*)"', definition)

@@ -48,6 +48,11 @@ def joined(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release() -> None:
+    """Give back the memory that Arrow keeps after use: an executor's idle Python workers would hold on to it."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000) -> Iterator:
     """Consecutive rows of a batch with about `most` bytes of text at a time.
 
@@ -62,6 +67,7 @@ def slices(batch: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000)
         last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
         yield batch.slice(first, last - first)
         first = last
+    release()
 
 
 @dataclass

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -58,3 +60,17 @@ def test_breeding_improves_on_a_hard_case():
     last = packing.bred(lengths, [], 300, 1)[0]
     assert last.max() <= first.max() and packing.fitness(lengths, last) > packing.fitness(lengths, first)
     assert (np.bincount(last, lengths) <= 4096).all()
+
+
+def test_words_are_encoded_without_further_threads():
+    code = """
+import os, sys
+import pyarrow as pa
+from cohortkit.llm.word_tokens import word_tokens
+from cohortkit.llm.words import Words
+encoder, before = word_tokens(open(sys.argv[1]).read()), len(os.listdir("/proc/self/task"))
+encoder.ids(Words.of(pa.array([" ".join(f"word{n}" for n in range(5000))])))
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code, PATH], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
